@@ -9,9 +9,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ZERO_MONEY = F.lit(Decimal("0.00"))
-
-
 def money(value: Decimal | int) -> Column:
     """A decimal literal, so comparisons with decimal balances stay exact."""
     return F.lit(Decimal(value))
@@ -50,10 +47,3 @@ def normalized_text(col: Column | str) -> Column:
     """Trim, collapse runs of white space and fold case, for fuzzy name lookups."""
     col = F.col(col) if isinstance(col, str) else col
     return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))
-
-
-def latest_version_key(*, loaded_at: str = "loaded_at", balance: str = "balance") -> Column:
-    """Ordering key of a snapshot version: the latest load wins, ties to the larger balance
-    with nulls lowest. Spark orders structs field by field with nulls first, which is
-    exactly this rule."""
-    return F.struct(F.col(loaded_at), F.col(balance))

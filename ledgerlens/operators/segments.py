@@ -16,34 +16,38 @@ from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.functions import labels as L
 from ledgerlens.functions.columns import first_match, money
 
-D = F.col("current_deposit_balance")
-LN = F.col("current_loan_balance")
-T = F.col("total_relationship_value")
+
+def _balances() -> tuple[Column, Column, Column]:
+    """Current deposits D, current loans L and their total T."""
+    return (F.col("current_deposit_balance"), F.col("current_loan_balance"),
+            F.col("total_relationship_value"))
 
 
 def value_segment_expr(config: SegmentationConfig = DEFAULT_CONFIG) -> Column:
+    d, ln, t = _balances()
     big, high = money(config.large_value), money(config.high_value)
     medium, low, mass = money(config.medium_value), money(config.low_value), money(config.mass_value)
     return first_match([
-        ((D > big) & (LN > big), L.LARGE_DUAL),
-        (D > big, L.LARGE_DEPOSIT),
-        (LN > big, L.LARGE_LOAN),
-        (T > big, L.LARGE_RELATIONSHIP),
-        (T > high, L.HIGH_RELATIONSHIP),
-        (T > medium, L.MEDIUM_RELATIONSHIP),
-        (T > low, L.LOW_RELATIONSHIP),
-        (T > mass, L.MASS_RELATIONSHIP),
+        ((d > big) & (ln > big), L.LARGE_DUAL),
+        (d > big, L.LARGE_DEPOSIT),
+        (ln > big, L.LARGE_LOAN),
+        (t > big, L.LARGE_RELATIONSHIP),
+        (t > high, L.HIGH_RELATIONSHIP),
+        (t > medium, L.MEDIUM_RELATIONSHIP),
+        (t > low, L.LOW_RELATIONSHIP),
+        (t > mass, L.MASS_RELATIONSHIP),
     ], L.VERY_LOW_RELATIONSHIP)
 
 
 def relationship_segment_expr() -> Column:
-    both = (D > 0) & (LN > 0)
+    d, ln, t = _balances()
+    both = (d > 0) & (ln > 0)
     return first_match([
-        ((D > 0) & (LN == 0), L.DEPOSIT_ONLY),
-        ((D == 0) & (LN > 0), L.LOAN_ONLY),
-        (both & (F.abs(D - LN) * 5 <= T), L.BALANCED),            # |D - L| <= 0.20 T
-        (both & (D * 5 >= T * 3), L.LIQUIDITY_SURPLUS),           # D >= 0.60 T
-        (both & (LN * 10 >= T * 9), L.LEVERAGE_ORIENTED),         # L >= 0.90 T
+        ((d > 0) & (ln == 0), L.DEPOSIT_ONLY),
+        ((d == 0) & (ln > 0), L.LOAN_ONLY),
+        (both & (F.abs(d - ln) * 5 <= t), L.BALANCED),            # |D - L| <= 0.20 T
+        (both & (d * 5 >= t * 3), L.LIQUIDITY_SURPLUS),           # D >= 0.60 T
+        (both & (ln * 10 >= t * 9), L.LEVERAGE_ORIENTED),         # L >= 0.90 T
         (both, L.DUAL),
     ], L.NO_FINANCIAL)
 
@@ -92,11 +96,13 @@ def risk_flag_expr(config: SegmentationConfig = DEFAULT_CONFIG) -> Column:
 
 
 def value_flag_expr(config: SegmentationConfig = DEFAULT_CONFIG) -> Column:
-    return F.when(T >= money(config.high_value_flag), L.HIGH_VALUE).otherwise(L.LOW_VALUE)
+    t = _balances()[2]
+    return F.when(t >= money(config.high_value_flag), L.HIGH_VALUE).otherwise(L.LOW_VALUE)
 
 
 def risk_segment_expr(config: SegmentationConfig = DEFAULT_CONFIG) -> Column:
-    risky, big = _high_risk(config), T >= money(config.high_value_flag)
+    t = _balances()[2]
+    risky, big = _high_risk(config), t >= money(config.high_value_flag)
     low_risk = ((F.col("worst_debt_group") < config.bad_debt_group)
                 & (F.col("risk_score") >= config.risk_score_cutoff))
     return first_match([

@@ -35,12 +35,14 @@ SEGMENT_COLUMNS = (
     "final_segmentation_priority", "final_segmentation",
 )
 
-WORKLIST_ORDER = (
-    F.col("final_segmentation_priority").asc(),
-    F.col("total_relationship_value").desc(),
-    F.col("risk_score").desc_nulls_last(),
-    F.col("customer_id").asc(),
-)
+
+def worklist_order() -> tuple:
+    """Most urgent priority first, then larger relationship value, then higher score
+    (unscored last), then customer id; the order is total."""
+    return (F.col("final_segmentation_priority").asc(),
+            F.col("total_relationship_value").desc(),
+            F.col("risk_score").desc_nulls_last(),
+            F.col("customer_id").asc())
 
 
 def segment_frame(tables: PortfolioTables, as_of: dt.date | None,
@@ -73,5 +75,5 @@ def segment_customers(tables: PortfolioTables, as_of: dt.date | str | None = Non
 def customer_worklist(segments: DataFrame) -> DataFrame:
     """The segment rows ordered for relationship managers, most urgent first, with
     ``position`` (1-based place in that order). Rows come back in position order."""
-    return with_position(segments, WORKLIST_ORDER, "position").select(
+    return with_position(segments, worklist_order(), "position").select(
         "position", *[c for c in segments.columns])
