@@ -58,20 +58,14 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     running = Window.partitionBy(*partition_by).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    offsets = offsets.select(*partition_by, "_task", "_offset", "_first")
-    join_keys = [*partition_by, "_task"]
-    positioned = ordered.join(bounded_broadcast(offsets), on=_null_safe(ordered, offsets, join_keys))
-    positioned = positioned.select(
-        *[ordered[c] for c in df.columns],
-        (offsets["_offset"] + ordered["_row"] - offsets["_first"] + 1).alias(name),
-    )
+    renamed = {c: f"_key{i}" for i, c in enumerate(partition_by)}
+    offsets = counts.select(
+        *[F.col(c).alias(renamed[c]) for c in partition_by],
+        F.col("_task").alias("_offset_task"), "_first",
+        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    condition = F.col("_task") == F.col("_offset_task")
+    for c in partition_by:
+        condition = condition & F.col(c).eqNullSafe(F.col(renamed[c]))
+    positioned = ordered.join(bounded_broadcast(offsets), on=condition).select(
+        *df.columns, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias(name))
     return positioned.sortWithinPartitions(*keys, name)
-
-
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for key in keys:
-        term = left[key].eqNullSafe(right[key])
-        cond = term if cond is None else cond & term
-    return cond

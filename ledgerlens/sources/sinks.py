@@ -55,6 +55,23 @@ def read_segments(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(SEGMENT_SCHEMA_DDL).parquet(target).select(*SEGMENT_COLUMNS)
 
 
+REPORT_EXTRA_DDL = ", branch string, department string, relationship_manager string"
+REPORT_EXTRA_COLUMNS = ("branch", "department", "relationship_manager")
+
+
+def write_report_base(segments: DataFrame, target: str) -> None:
+    """Write the segment rows plus the customer columns reports group by (branch,
+    department, relationship manager) as a date-partitioned table."""
+    from ledgerlens.plans.segmentation import SEGMENT_COLUMNS
+    write_date_partitions(segments.select(*SEGMENT_COLUMNS, *REPORT_EXTRA_COLUMNS), target)
+
+
+def read_report_base(spark: SparkSession, target: str) -> DataFrame:
+    from ledgerlens.plans.segmentation import SEGMENT_COLUMNS
+    return (spark.read.schema(SEGMENT_SCHEMA_DDL + REPORT_EXTRA_DDL).parquet(target)
+            .select(*SEGMENT_COLUMNS, *REPORT_EXTRA_COLUMNS))
+
+
 def export_branch_worklists(worklist: DataFrame, target: str) -> None:
     """Write one folder per branch under ``target`` (the as-of date's export folder),
     each holding its rows in ``branch_position`` order. The previous export in ``target``
