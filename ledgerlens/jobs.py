@@ -127,9 +127,9 @@ final_segment = _segment_column("final_segmentation_priority")
 def segment_customers(spark, location):
     """The flagship: the 45-column segment table at the default as-of date, published as
     that date's partition of a segment table and read back from it."""
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of = _run(spark, location)
     target = workspace(spark, "segments")
-    publish_segments(segments.select(*SEGMENT_COLUMNS), target)
+    publish_segments(segment_frame(tables, as_of).select(*SEGMENT_COLUMNS), target)
     return read_segments(spark, target).filter(F.col("as_of_date") == snap.date_literal(as_of))
 
 
@@ -138,9 +138,9 @@ def customer_worklist_job(spark, location):
 
 
 def publish_segments_job(spark, location):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of = _run(spark, location)
     target = workspace(spark, "segments")
-    publish_segments(segments.select(*SEGMENT_COLUMNS), target)
+    publish_segments(segment_frame(tables, as_of).select(*SEGMENT_COLUMNS), target)
     return read_segments(spark, target)
 
 

@@ -74,6 +74,8 @@ def account_keys(positions: DataFrame, as_of: dt.date | None,
         F.min(F.coalesce("first_disbursement_date", "open_date")).alias("start_date"),
         F.max(F.when(close.isNull() | (close > a), 1).otherwise(0)).alias("active"),
         F.max(F.when((close > recent_start) & (close <= a), 1).otherwise(0)).alias("closed_recently"),
+        # Product codes of the key's reporting rows; at most one per account row.
+        F.collect_set(F.when(reporting, code)).alias("codes"),
     )
 
 
@@ -106,10 +108,11 @@ def customer_rollup(keys: DataFrame) -> DataFrame:
     )
 
 
-def product_holdings_from(positions: DataFrame) -> DataFrame:
-    """Distinct (customer_id, product_code) over reporting account rows with a product code."""
-    return (positions.filter(F.col("f_rows").isNotNull() & F.col("product_code").isNotNull())
-            .select("customer_id", "product_code").distinct())
+def product_holdings_from(keys: DataFrame) -> DataFrame:
+    """Distinct (customer_id, product_code) over reporting account rows with a product code,
+    taken from the account keys so the inputs are scanned only once."""
+    return (keys.select("customer_id", F.explode("codes").alias("product_code"))
+            .distinct())
 
 
 def product_metrics_from(holdings: DataFrame, products: DataFrame) -> DataFrame:
@@ -162,7 +165,7 @@ def collateral_flag(tables: PortfolioTables, as_of: dt.date | None,
 
 
 def product_holdings(tables: PortfolioTables, as_of: dt.date | None) -> DataFrame:
-    return product_holdings_from(_positions(tables, as_of))
+    return product_holdings_from(account_keys(_positions(tables, as_of), as_of))
 
 
 def product_metrics(tables: PortfolioTables, as_of: dt.date | None) -> DataFrame:
@@ -206,9 +209,9 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
     date stays null and their tenure is 0. Accounts of owners missing from ``customers``
     fall out at the left join.
     """
-    positions = _positions(tables, as_of)
-    rollup = customer_rollup(account_keys(positions, as_of, config))
-    products = product_metrics_from(product_holdings_from(positions), tables.products)
+    keys = account_keys(_positions(tables, as_of), as_of, config)
+    rollup = customer_rollup(keys)
+    products = product_metrics_from(product_holdings_from(keys), tables.products)
     joined = (tables.customers
               .join(rollup.drop("_has_deposit_rows", "_has_loan_rows"), "customer_id", "left")
               .join(products, "customer_id", "left"))

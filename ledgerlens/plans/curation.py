@@ -64,15 +64,17 @@ def merge_loads(arrivals: DataFrame, target: str, days: list[dt.date]) -> None:
      .write.mode("append").parquet(f"{target}/{LOAD_LOG}"))
 
 
-def upsert_snapshots(tables: PortfolioTables, target: str, loads_per_step: int = 31,
+def upsert_snapshots(tables: PortfolioTables, target: str, loads_per_step: int | None = None,
                      stop_after_steps: int | None = None) -> DataFrame:
     """Merge every not-yet-merged load of both snapshot tables into ``target``, in load
-    order, ``loads_per_step`` load days per merge step. Returns the curated table."""
+    order, ``loads_per_step`` load days per merge step (default: all pending loads in one
+    step, the cheapest way to catch up). Returns the curated table."""
     arrivals = book_snapshots(tables)
     spark = arrivals.sparkSession
     done = merged_load_days(spark, target)
     pending = [d for d in load_days(arrivals) if d not in done]
-    steps = [pending[i:i + loads_per_step] for i in range(0, len(pending), loads_per_step)]
+    size = loads_per_step or max(len(pending), 1)
+    steps = [pending[i:i + size] for i in range(0, len(pending), size)]
     for step in steps[:stop_after_steps] if stop_after_steps is not None else steps:
         merge_loads(arrivals, target, step)
     return read_curated(spark, target)
