@@ -163,7 +163,7 @@ def cross_sell_targets(segments: DataFrame, holdings: DataFrame, products: DataF
     """
     catalogue = (products.filter(F.col("product_group").isNotNull())
                  .groupBy("product_group")
-                 .agg(F.when(F.countDistinct("book") == 1, F.lower(F.max("book")))
+                 .agg(F.when(F.countDistinct("book") == 1, F.max("book"))
                       .otherwise("mixed").alias("book")))
     # The catalogue is a bounded dimension: its group names are read once as a literal.
     all_groups = sorted(r[0] for r in catalogue.select("product_group").collect())

@@ -10,7 +10,7 @@ holdings AS (
     WHERE product_code IS NOT NULL
       AND account_id IN (SELECT s.account_id FROM loan_snapshots s, run WHERE s.snapshot_date = run.as_of)),
 known AS (SELECT * FROM holdings WHERE customer_id IN (SELECT customer_id FROM customers)),
-groups AS (SELECT product_group, CASE WHEN count(DISTINCT book) = 1 THEN lower(max(book)) ELSE 'mixed' END AS book
+groups AS (SELECT product_group, CASE WHEN count(DISTINCT book) = 1 THEN max(book) ELSE 'mixed' END AS book
            FROM products WHERE product_group IS NOT NULL GROUP BY product_group),
 held AS (SELECT DISTINCT h.customer_id, p.product_group FROM holdings h
          JOIN products p ON p.product_code = h.product_code WHERE p.product_group IS NOT NULL),

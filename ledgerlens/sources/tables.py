@@ -9,8 +9,7 @@ Parquet scan, since the conformance step is a plain projection.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,19 +28,38 @@ class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it in an incompatible type."""
 
 
-@dataclass(frozen=True)
 class PortfolioTables:
-    customers: DataFrame
-    branches: DataFrame
-    products: DataFrame
-    deposit_accounts: DataFrame
-    loan_accounts: DataFrame
-    deposit_snapshots: DataFrame
-    loan_snapshots: DataFrame
+    """The seven conformed input tables, as attributes named after the tables.
+
+    Tables read from storage are opened on first use, so a job touching two tables never
+    lists or reads the footers of the other five.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_NAMES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            loader = self.__dict__["_loader"]
+            if loader is None:
+                raise AttributeError(f"table {name} was not given")
+            frames[name] = loader(name)
+        return frames[name]
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
+    def replace(self, **frames: DataFrame) -> PortfolioTables:
+        """A copy with some tables swapped for other frames."""
+        return PortfolioTables(self._loader, **{**self._frames, **frames})
+
 
 def _compatible(source: T.DataType, target: T.DataType, identifier: bool) -> bool:
     if identifier and isinstance(source, T.StringType):
@@ -105,11 +123,14 @@ def read_table(spark: SparkSession, location: str, name: str,
 def load_tables(spark: SparkSession, location: str,
                 column_maps: Mapping[str, Mapping[str, str]] | None = None,
                 id_type: T.DataType = T.LongType(), file_format: str = "parquet") -> PortfolioTables:
-    """Read the seven portfolio tables under ``location`` with their declared schemas."""
+    """The seven portfolio tables under ``location``, each read with its declared schema
+    on first use."""
     maps = column_maps or {}
-    frames = {name: read_table(spark, location, name, maps.get(name), id_type, file_format)
-              for name in TABLE_NAMES}
-    return PortfolioTables(**frames)
+
+    def loader(name: str) -> DataFrame:
+        return read_table(spark, location, name, maps.get(name), id_type, file_format)
+
+    return PortfolioTables(loader)
 
 
 def tables_from_frames(frames: Mapping[str, DataFrame],

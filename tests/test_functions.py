@@ -94,8 +94,7 @@ def test_quartiles_within_rank_tolerance(spark, tables_odd):
 
 
 def test_quality_gate_fails_on_repeated_customer_keys(spark, tables_small):
-    from dataclasses import replace
-    doubled = replace(tables_small, customers=tables_small.customers.unionByName(
+    doubled = tables_small.replace(customers=tables_small.customers.unionByName(
         tables_small.customers.limit(2)))
     report = quality.input_quality_report(doubled)
     with pytest.raises(quality.InputQualityError):
