@@ -216,36 +216,36 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
               .join(rollup.drop("_has_deposit_rows", "_has_loan_rows"), "customer_id", "left")
               .join(products, "customer_id", "left"))
     zero = F.lit(0)
-    filled = joined.withColumns({
-        **{c: F.coalesce(F.col(c), zero).cast(MONEY_SUM) for c in (
-            "current_deposit_balance", "avg_deposit_balance_90d", "avg_deposit_balance_365d",
-            "current_loan_balance", "avg_loan_balance_90d", "avg_loan_balance_365d")},
-        **{c: F.coalesce(F.col(c), zero).cast("bigint") for c in (
-            "num_deposit_accounts", "num_loan_accounts", "num_historical_loan_accounts",
-            "num_products", "num_product_group", "num_active_accounts",
-            "num_closed_accounts_90d")},
+    money = {c: F.coalesce(F.col(c), zero).cast(MONEY_SUM) for c in (
+        "current_deposit_balance", "avg_deposit_balance_90d", "avg_deposit_balance_365d",
+        "current_loan_balance", "avg_loan_balance_90d", "avg_loan_balance_365d")}
+    counts = {c: F.coalesce(F.col(c), zero).cast("bigint") for c in (
+        "num_deposit_accounts", "num_loan_accounts", "num_historical_loan_accounts",
+        "num_products", "num_product_group", "num_active_accounts", "num_closed_accounts_90d")}
+    d, l = money["current_deposit_balance"], money["current_loan_balance"]
+    t = (d + l).cast(MONEY_TOTAL)
+    q = money["avg_deposit_balance_90d"] + money["avg_loan_balance_90d"]
+    y = money["avg_deposit_balance_365d"] + money["avg_loan_balance_365d"]
+    derived = {
+        **money,
+        **counts,
         "worst_debt_group": F.coalesce("worst_debt_group", zero).cast("int"),
         "has_collateral_loan": F.coalesce("has_collateral_loan", zero).cast("int"),
         "relationship_tenure_days": F.coalesce(
             F.datediff(date_literal(as_of), "first_relationship_date"), zero).cast("int"),
-    })
-    d, l = F.col("current_deposit_balance"), F.col("current_loan_balance")
-    t = F.col("total_relationship_value")
-    q = F.col("avg_deposit_balance_90d") + F.col("avg_loan_balance_90d")
-    y = F.col("avg_deposit_balance_365d") + F.col("avg_loan_balance_365d")
-    out = filled.withColumns({
-        "have_borrowed": F.when(F.col("num_loan_accounts") > 0, 1).otherwise(0),
-        "total_relationship_value": (d + l).cast(MONEY_TOTAL),
+        "have_borrowed": F.when(counts["num_loan_accounts"] > 0, 1).otherwise(0),
+        "total_relationship_value": t,
         "net_position": (d - l).cast(MONEY_TOTAL),
-    })
-    return out.withColumns({
         "balance_ratio": ratio(F.abs(d - l), t, F.lit(0.0)),
         "deposit_share": ratio(d, t, F.lit(0.0)),
         "loan_share": ratio(l, t, F.lit(0.0)),
-        "deposit_trend_ratio": ratio(F.col("avg_deposit_balance_90d"), F.col("avg_deposit_balance_365d")),
-        "loan_trend_ratio": ratio(F.col("avg_loan_balance_90d"), F.col("avg_loan_balance_365d")),
+        "deposit_trend_ratio": ratio(money["avg_deposit_balance_90d"], money["avg_deposit_balance_365d"]),
+        "loan_trend_ratio": ratio(money["avg_loan_balance_90d"], money["avg_loan_balance_365d"]),
         "relationship_trend_ratio": ratio(q, y),
-    })
+    }
+    # One projection for all derived columns keeps plan analysis to a single pass.
+    return joined.select(*[c for c in joined.columns if c not in derived],
+                         *[expr.alias(name) for name, expr in derived.items()])
 
 
 def customer_features(tables: PortfolioTables, as_of: dt.date | None,

@@ -185,5 +185,7 @@ def classify(features: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -
         "value_flag": value_flag_expr(config),
         "risk_segment": risk_segment_expr(config),
     })
-    segmented = segmented.withColumn("final_segmentation_priority", final_priority_expr().cast("int"))
-    return segmented.withColumn("final_segmentation", final_label_expr())
+    priority = final_priority_expr().cast("int")
+    # Spark evaluates the repeated priority expression once per row (common subexpressions).
+    return segmented.withColumns({"final_segmentation_priority": priority,
+                                  "final_segmentation": final_label_expr(priority)})
