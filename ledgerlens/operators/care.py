@@ -17,6 +17,7 @@ from ledgerlens.sources.tables import PortfolioTables
 
 TOTAL_MONEY = "decimal(38,2)"
 CARE_ACTIONS = ("retention", "cross_sell", "activation")
+CARE_PRIORITIES = L.RETENTION_PRIORITIES + L.CROSS_SELL_PRIORITIES + L.ACTIVATION_PRIORITIES
 
 
 def care_action_expr(priority: Column | str = "final_segmentation_priority") -> Column:
@@ -28,16 +29,16 @@ def care_action_expr(priority: Column | str = "final_segmentation_priority") ->
 
 def care_triggers(segments: DataFrame) -> DataFrame:
     """One care action per customer in a retention, cross-sell or activation priority."""
-    return (segments.withColumn("action", care_action_expr())
-            .filter(F.col("action").isNotNull())
+    return (segments.filter(F.col("final_segmentation_priority").isin(*CARE_PRIORITIES))
+            .withColumn("action", care_action_expr())
             .select("customer_id", "final_segmentation_priority", "action",
                     "relationship_manager", "branch", "department"))
 
 
 def care_kpis(segments: DataFrame) -> DataFrame:
     """Customers, balances and distinct managers behind each care action (all three rows)."""
-    counts = (segments.withColumn("action", care_action_expr())
-              .filter(F.col("action").isNotNull())
+    counts = (segments.filter(F.col("final_segmentation_priority").isin(*CARE_PRIORITIES))
+              .withColumn("action", care_action_expr())
               .groupBy("action").agg(
                   F.count(F.lit(1)).alias("customers"),
                   F.sum("current_deposit_balance").alias("dep"),

@@ -187,6 +187,45 @@ def account_activity(tables: PortfolioTables, as_of: dt.date | None,
     return rollup.select("customer_id", "num_active_accounts", "num_closed_accounts_90d")
 
 
+# --- position and trend ratios -------------------------------------------------------------
+
+def position_ratio_columns(d: Column, l: Column) -> dict[str, Column]:
+    """Total value T = D + L, net position D - L, and the balance ratio |D - L| / T and the
+    deposit and loan shares D / T and L / T, each 0 unless T is above 0."""
+    t = (d + l).cast(MONEY_TOTAL)
+    return {
+        "total_relationship_value": t,
+        "net_position": (d - l).cast(MONEY_TOTAL),
+        "balance_ratio": ratio(F.abs(d - l), t, F.lit(0.0)),
+        "deposit_share": ratio(d, t, F.lit(0.0)),
+        "loan_share": ratio(l, t, F.lit(0.0)),
+    }
+
+
+def trend_ratio_columns(deposit_90d: Column, deposit_365d: Column,
+                        loan_90d: Column, loan_365d: Column) -> dict[str, Column]:
+    """Quarter average over year average for deposits, for loans and for both together;
+    null unless the divisor is above 0."""
+    return {
+        "deposit_trend_ratio": ratio(deposit_90d, deposit_365d),
+        "loan_trend_ratio": ratio(loan_90d, loan_365d),
+        "relationship_trend_ratio": ratio(deposit_90d + loan_90d, deposit_365d + loan_365d),
+    }
+
+
+def position_ratios(features: DataFrame) -> DataFrame:
+    """Add the position columns to a frame with current deposit and loan balances."""
+    return features.withColumns(position_ratio_columns(
+        F.col("current_deposit_balance"), F.col("current_loan_balance")))
+
+
+def trend_ratios(features: DataFrame) -> DataFrame:
+    """Add the three trend ratios to a frame with the quarter and year averages."""
+    return features.withColumns(trend_ratio_columns(
+        F.col("avg_deposit_balance_90d"), F.col("avg_deposit_balance_365d"),
+        F.col("avg_loan_balance_90d"), F.col("avg_loan_balance_365d")))
+
+
 # --- the feature table ---------------------------------------------------------------------
 
 FEATURE_COLUMNS = (
@@ -223,9 +262,6 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
         "num_deposit_accounts", "num_loan_accounts", "num_historical_loan_accounts",
         "num_products", "num_product_group", "num_active_accounts", "num_closed_accounts_90d")}
     d, l = money["current_deposit_balance"], money["current_loan_balance"]
-    t = (d + l).cast(MONEY_TOTAL)
-    q = money["avg_deposit_balance_90d"] + money["avg_loan_balance_90d"]
-    y = money["avg_deposit_balance_365d"] + money["avg_loan_balance_365d"]
     derived = {
         **money,
         **counts,
@@ -234,14 +270,9 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
         "relationship_tenure_days": F.coalesce(
             F.datediff(date_literal(as_of), "first_relationship_date"), zero).cast("int"),
         "have_borrowed": F.when(counts["num_loan_accounts"] > 0, 1).otherwise(0),
-        "total_relationship_value": t,
-        "net_position": (d - l).cast(MONEY_TOTAL),
-        "balance_ratio": ratio(F.abs(d - l), t, F.lit(0.0)),
-        "deposit_share": ratio(d, t, F.lit(0.0)),
-        "loan_share": ratio(l, t, F.lit(0.0)),
-        "deposit_trend_ratio": ratio(money["avg_deposit_balance_90d"], money["avg_deposit_balance_365d"]),
-        "loan_trend_ratio": ratio(money["avg_loan_balance_90d"], money["avg_loan_balance_365d"]),
-        "relationship_trend_ratio": ratio(q, y),
+        **position_ratio_columns(d, l),
+        **trend_ratio_columns(money["avg_deposit_balance_90d"], money["avg_deposit_balance_365d"],
+                              money["avg_loan_balance_90d"], money["avg_loan_balance_365d"]),
     }
     # One projection for all derived columns keeps plan analysis to a single pass.
     return joined.select(*[c for c in joined.columns if c not in derived],

@@ -120,3 +120,24 @@ def test_priorities(spark):
 def test_threshold_cases(spark, changes, column, expected):
     row = classify(feature_frame(spark, [changes])).select(F.col(column)).first()
     assert row[0] == expected
+
+
+def test_position_and_trend_ratio_guards(spark):
+    from ledgerlens.operators.features import position_ratios, trend_ratios
+    rows = [(1, "600", "400", "120", "100", "0", "0"),
+            (2, "0", "0", "0", "0", "0", "0"),
+            (3, "-50", "10", "10", "-5", "5", "5")]
+    df = spark.createDataFrame(rows, "id int, d string, l string, dq string, dy string, lq string, ly string")
+    money = "decimal(29,2)"
+    df = df.select("id", *[df[c].cast(money).alias(n) for c, n in (
+        ("d", "current_deposit_balance"), ("l", "current_loan_balance"),
+        ("dq", "avg_deposit_balance_90d"), ("dy", "avg_deposit_balance_365d"),
+        ("lq", "avg_loan_balance_90d"), ("ly", "avg_loan_balance_365d"))])
+    out = {r["id"]: r for r in trend_ratios(position_ratios(df)).collect()}
+    assert out[1]["balance_ratio"] == pytest.approx(0.2) and out[1]["deposit_share"] == pytest.approx(0.6)
+    assert out[1]["deposit_trend_ratio"] == pytest.approx(1.2) and out[1]["loan_trend_ratio"] is None
+    assert out[1]["relationship_trend_ratio"] == pytest.approx(1.2)
+    assert (out[2]["balance_ratio"], out[2]["deposit_share"], out[2]["loan_share"]) == (0.0, 0.0, 0.0)
+    assert out[2]["relationship_trend_ratio"] is None
+    assert out[3]["deposit_share"] == 0.0 and out[3]["deposit_trend_ratio"] is None
+    assert out[3]["relationship_trend_ratio"] is None
