@@ -64,9 +64,14 @@ def at_risk_distribution(segments: DataFrame) -> DataFrame:
     return out.withColumn("share", F.when(total > 0, F.col("customers") / total))
 
 
+LOAN_VALUES = ("balance", "debt_group")
+
+
 def current_loan_rows(tables: PortfolioTables) -> DataFrame:
-    """Current versions of loan snapshot rows, one per (account_id, snapshot_date)."""
-    return current_versions(book_snapshots(tables).filter(F.col("book") == "loan"))
+    """Current versions of loan snapshot rows (balance and debt group), one per
+    (account_id, snapshot_date)."""
+    return current_versions(book_snapshots(tables).filter(F.col("book") == "loan"),
+                            values=LOAN_VALUES)
 
 
 def _owners(accounts: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def npl_provision(tables: PortfolioTables, as_of: dt.date | None,
     rates = DEFAULT_CONFIG.provision_rates if rates is None else rates
     at_date = book_snapshots(tables).filter(
         (F.col("book") == "loan") & (F.col("snapshot_date") == date_literal(as_of)))
-    current = current_versions(at_date)
+    current = current_versions(at_date, values=LOAN_VALUES)
     groups = current.groupBy("debt_group").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.sum(F.coalesce("balance", F.lit(0))).cast("decimal(29,2)").alias("exposure"))
@@ -244,7 +249,7 @@ def collateral_review_list(tables: PortfolioTables, segments: DataFrame, as_of:
 def balance_trend(tables: PortfolioTables) -> DataFrame:
     """Deposit and loan totals on each book's last month end of every calendar month, their
     gap and where the gap changes sign. Balances are never added across dates."""
-    per_date = (current_versions(book_snapshots(tables))
+    per_date = (current_versions(book_snapshots(tables), values=("balance",))
                 .groupBy("book", "snapshot_date")
                 .agg(F.sum(F.coalesce("balance", F.lit(0))).alias("total")))
     per_month = per_date.groupBy(F.trunc("snapshot_date", "month").alias("month")).agg(*[

@@ -64,15 +64,17 @@ def book_accounts(tables: PortfolioTables) -> DataFrame:
     return deposits.unionByName(loans)
 
 
-def current_versions(snapshots: DataFrame, keys: tuple[str, ...] = ("book", "account_id", "snapshot_date")) -> DataFrame:
+def current_versions(snapshots: DataFrame, keys: tuple[str, ...] = ("book", "account_id", "snapshot_date"),
+                     values: tuple[str, ...] = SNAPSHOT_VALUE_COLUMNS) -> DataFrame:
     """One row per key: the version with the latest ``loaded_at``; ties go to the larger
-    balance with nulls lowest, then to the larger remaining values, so the pick is
+    balance with nulls lowest, then to the larger remaining ``values``, so the pick is
     deterministic. Exact repeats and superseded restatements drop out.
 
-    This is a ``max`` over a struct, an aggregate that Spark combines on the map side
-    before the shuffle on the key.
+    Only ``values`` (plus ``loaded_at``) are carried, so a report that needs the balance
+    alone reads only that column. This is a ``max`` over a struct, an aggregate Spark
+    combines on the map side before the shuffle on the key.
     """
-    rest = [c for c in SNAPSHOT_VALUE_COLUMNS if c in snapshots.columns and c != "balance"]
+    rest = [c for c in values if c in snapshots.columns and c != "balance"]
     # Struct order is the pick order: latest load, then larger balance (nulls lowest).
     best = F.max(F.struct("loaded_at", "balance", *rest)).alias("v")
     picked = snapshots.groupBy(*keys).agg(best)
