@@ -9,16 +9,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def money(value: Decimal | int) -> Column:
     """A decimal literal, so comparisons with decimal balances stay exact."""
     return F.lit(Decimal(value))
 
 
-def zero_if_null(col: Column | str) -> Column:
-    col = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(col, F.lit(0))
-
-
 def ratio(numerator: Column, denominator: Column, when_invalid: Column | None = None) -> Column:
     """numerator / denominator as a double when the denominator is above zero.
 
@@ -41,9 +37,3 @@ def first_match(rules: Sequence[tuple[Column, object]], default: object) -> Colu
         expr = F.when(condition, value_col) if expr is None else expr.when(condition, value_col)
     default_col = default if isinstance(default, Column) else F.lit(default)
     return default_col if expr is None else expr.otherwise(default_col)
-
-
-def normalized_text(col: Column | str) -> Column:
-    """Trim, collapse runs of white space and fold case, for fuzzy name lookups."""
-    col = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(F.regexp_replace(col, r"\s+", " ")))

@@ -8,6 +8,8 @@ the session's shared checkpoint directory and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -300,11 +302,25 @@ def product_holders(spark, location):
 # --- data quality --------------------------------------------------------------------------
 
 def input_quality_report(spark, location):
-    return quality.input_quality_report(load_tables(spark, location))
+    """The quality report, written as this run date's partition of a report table; the run
+    fails when the customer key is null or repeated."""
+    report = quality.input_quality_report(load_tables(spark, location))
+    target = workspace(spark, "input-quality")
+    quality.enforce_quality_gate(report, target, dt.date.today().isoformat())
+    return (spark.read.schema("table_name string, check string, violations bigint, run_date date")
+            .parquet(target).select("table_name", "check", "violations"))
 
 
 def quarantine_bad_snapshots(spark, location):
-    return quality.quarantine_bad_snapshots(load_tables(spark, location))
+    """Usable snapshot rows go to a curated table and quarantined rows, with their reason,
+    to a side table; returns the side table."""
+    target = workspace(spark, "quarantine")
+    quality.write_quarantine(load_tables(spark, location), f"{target}/curated", f"{target}/quarantined")
+    return (spark.read.schema("account_id bigint, snapshot_date date, balance decimal(19,2), "
+                              "avg_balance_quarter decimal(19,2), avg_balance_year decimal(19,2), "
+                              "debt_group int, loaded_at timestamp, reason string, book string")
+            .parquet(f"{target}/quarantined")
+            .select("book", "account_id", "snapshot_date", "loaded_at", "reason"))
 
 
 def late_snapshot_report(spark, location):
@@ -350,8 +366,19 @@ def segment_migration(spark, location):
     return history.segment_migration(_history(spark, location))
 
 
+def segment_migration_balances(spark, location):
+    return history.segment_migration_balances(_history(spark, location))
+
+
 def segment_change_feed(spark, location):
-    return history.segment_change_feed(_history(spark, location))
+    """The change feed at the latest history date, also appended to a change table."""
+    full = _history(spark, location)
+    latest = full.agg(F.max("as_of_date")).first()[0]
+    changes = history.segment_change_feed(full)
+    if latest is not None:
+        target = workspace(spark, "segment-changes")
+        history.publish_change_feed(changes, target, latest)
+    return changes
 
 
 def branch_worklist_export(spark, location):

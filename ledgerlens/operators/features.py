@@ -103,8 +103,6 @@ def customer_rollup(keys: DataFrame) -> DataFrame:
         F.min("start_date").alias("first_relationship_date"),
         F.count(F.when(F.col("active") == 1, 1)).alias("num_active_accounts"),
         F.count(F.when(F.col("closed_recently") == 1, 1)).alias("num_closed_accounts_90d"),
-        F.max(_in_book("deposit", F.lit(1))).alias("_has_deposit_rows"),
-        F.max(_in_book("loan", F.lit(1))).alias("_has_loan_rows"),
     )
 
 
@@ -252,7 +250,7 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
     rollup = customer_rollup(keys)
     products = product_metrics_from(product_holdings_from(keys), tables.products)
     joined = (tables.customers
-              .join(rollup.drop("_has_deposit_rows", "_has_loan_rows"), "customer_id", "left")
+              .join(rollup, "customer_id", "left")
               .join(products, "customer_id", "left"))
     zero = F.lit(0)
     money = {c: F.coalesce(F.col(c), zero).cast(MONEY_SUM) for c in (

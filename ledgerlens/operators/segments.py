@@ -113,7 +113,7 @@ def risk_segment_expr(config: SegmentationConfig = DEFAULT_CONFIG) -> Column:
     ], L.LOW_VALUE_LOW_RISK)
 
 
-def final_priority_expr() -> Column:
+def final_priority_expr(config: SegmentationConfig = DEFAULT_CONFIG) -> Column:
     """Priority 1-20 of the first action rule that holds (null comparisons fail).
 
     Needs the feature columns and the seven classification columns.
@@ -146,7 +146,8 @@ def final_priority_expr() -> Column:
     declining = life.isin(L.SHRINKING, L.SHARPLY_DECLINING) | (
         (c("num_closed_accounts_90d") > 0) & trend_below_095)
     return first_match([
-        ((loans > 0) & ((c("worst_debt_group") >= 3) | (high_value_high_risk & ~secured)), 1),
+        ((loans > 0) & ((c("worst_debt_group") >= config.bad_debt_group)
+                        | (high_value_high_risk & ~secured)), 1),
         ((loans > 0) & ~secured & high_risk, 2),
         (high_value_high_risk & (loans > 0) & secured, 3),
         (high_risk & (loans == 0) & deposit_leaning, 4),
@@ -185,7 +186,7 @@ def classify(features: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG) -
         "value_flag": value_flag_expr(config),
         "risk_segment": risk_segment_expr(config),
     })
-    priority = final_priority_expr().cast("int")
+    priority = final_priority_expr(config).cast("int")
     # Spark evaluates the repeated priority expression once per row (common subexpressions).
     return segmented.withColumns({"final_segmentation_priority": priority,
                                   "final_segmentation": final_label_expr(priority)})

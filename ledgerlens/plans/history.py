@@ -99,6 +99,22 @@ def segment_migration(history: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def segment_migration_balances(history: DataFrame) -> DataFrame:
+    """Customers and their current deposit and loan balances (at the later date) moving
+    from each final priority to each other between consecutive dates of the history."""
+    steps = F.broadcast(_consecutive(history))
+    now = history.select("as_of_date", "customer_id",
+                         F.col("final_segmentation_priority").alias("to_priority"),
+                         "current_deposit_balance", "current_loan_balance").join(steps, "as_of_date")
+    before = history.select(F.col("as_of_date").alias("previous_date"), "customer_id",
+                            F.col("final_segmentation_priority").alias("from_priority"))
+    return (now.join(before, ["previous_date", "customer_id"])
+            .groupBy("as_of_date", "from_priority", "to_priority")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("current_deposit_balance").cast("decimal(38,2)").alias("deposit_balance"),
+                 F.sum("current_loan_balance").cast("decimal(38,2)").alias("loan_balance")))
+
+
 def segment_change_feed(history: DataFrame) -> DataFrame:
     """Customers whose final priority at the latest date differs from the date before."""
     dates = [r[0] for r in history.select("as_of_date").distinct()

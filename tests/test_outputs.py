@@ -51,6 +51,12 @@ def test_backfill_resumes_without_gaps_or_doubles(spark, tables_small, scratch):
     migration = history.segment_migration(table)
     per_date = {r[0]: r[1] for r in migration.groupBy("as_of_date").agg(F.sum("customers")).collect()}
     assert per_date == {d: n for d in dates[1:]}
+    balances = history.segment_migration_balances(table)
+    assert _rows(balances, ["as_of_date", "from_priority", "to_priority", "customers"]) == \
+        _rows(migration, ["as_of_date", "from_priority", "to_priority", "customers"])
+    later = table.filter(F.col("as_of_date") == F.lit(dates[2])).agg(F.sum("current_deposit_balance")).first()[0]
+    moved = balances.filter(F.col("as_of_date") == F.lit(dates[2])).agg(F.sum("deposit_balance")).first()[0]
+    assert moved == later
 
     rows = {(r[0], r[1]): r[2] for r in table.select(
         "as_of_date", "customer_id", "final_segmentation_priority").collect()}
