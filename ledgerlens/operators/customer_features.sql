@@ -1,0 +1,11 @@
+-- The per-customer feature table, from the segment statement.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, risk_score, current_deposit_balance, avg_deposit_balance_90d,
+       avg_deposit_balance_365d, current_loan_balance, avg_loan_balance_90d, avg_loan_balance_365d,
+       worst_debt_group, num_deposit_accounts, num_loan_accounts,
+       CASE WHEN num_loan_accounts > 0 THEN 1 ELSE 0 END AS have_borrowed,
+       num_products, num_product_group, first_relationship_date, relationship_tenure_days,
+       num_active_accounts, num_closed_accounts_90d, has_collateral_loan, total_relationship_value,
+       net_position, balance_ratio, deposit_share, loan_share, deposit_trend_ratio,
+       loan_trend_ratio, relationship_trend_ratio
+FROM segments

@@ -1,0 +1,9 @@
+-- Each branch's work list with the place of every customer inside its branch.
+WITH segments AS (__SEGMENTS__)
+SELECT c.branch, b.branch_name, s.customer_id, c.relationship_manager,
+       s.final_segmentation_priority, s.final_segmentation,
+       row_number() OVER (PARTITION BY c.branch
+                          ORDER BY s.final_segmentation_priority, s.total_relationship_value DESC,
+                                   s.risk_score DESC NULLS LAST, s.customer_id) AS branch_position
+FROM segments s JOIN customers c ON c.customer_id = s.customer_id
+LEFT JOIN branches b ON b.branch_code = c.branch

@@ -1,0 +1,5 @@
+-- The segment table as an ordered work list with a 1-based position.
+WITH segments AS (__SEGMENTS__)
+SELECT row_number() OVER (ORDER BY final_segmentation_priority, total_relationship_value DESC,
+                                   risk_score DESC NULLS LAST, customer_id) AS position, *
+FROM segments

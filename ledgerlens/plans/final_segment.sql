@@ -1,0 +1,3 @@
+-- Per customer: the final action priority, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, final_segmentation_priority FROM segments

@@ -1,0 +1,3 @@
+-- Per customer: life_cycle_segment, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, life_cycle_segment FROM segments

@@ -1,0 +1,3 @@
+-- Per customer: product_segment, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, product_segment FROM segments

@@ -1,0 +1,3 @@
+-- The published table after one run at the default as-of date: the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT * FROM segments

@@ -1,0 +1,3 @@
+-- Per customer: relationship_segment, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, relationship_segment FROM segments

@@ -1,0 +1,3 @@
+-- Per customer: risk_segment, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, risk_segment FROM segments

@@ -1,0 +1,3 @@
+-- Per customer: value_flag, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, value_flag FROM segments

@@ -1,0 +1,3 @@
+-- Per customer: value_segment, from the segment table.
+WITH segments AS (__SEGMENTS__)
+SELECT customer_id, value_segment FROM segments
