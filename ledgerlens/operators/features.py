@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.functions.columns import ratio
-from ledgerlens.functions.frames import bounded_broadcast
+from ledgerlens.functions.frames import BROADCAST_ROW_LIMIT, bounded_broadcast
 from ledgerlens.operators.snapshots import book_accounts, book_snapshots, date_literal
 from ledgerlens.sources.tables import PortfolioTables
 
@@ -43,6 +43,27 @@ def as_of_facts(snapshots: DataFrame, as_of: dt.date | None) -> DataFrame:
                  F.count(F.lit(1)).alias("f_rows")))
 
 
+def as_of_facts_by_date(snapshots: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """:func:`as_of_facts` for several as-of dates at once, keyed by ``as_of_date`` too."""
+    return (snapshots
+            .filter(F.col("snapshot_date").isin(*dates))
+            .groupBy("book", "account_id", F.col("snapshot_date").alias("as_of_date"))
+            .agg(F.sum(F.coalesce("balance", F.lit(0))).alias("f_balance"),
+                 F.sum(F.coalesce("avg_balance_quarter", F.lit(0))).alias("f_quarter"),
+                 F.sum(F.coalesce("avg_balance_year", F.lit(0))).alias("f_year"),
+                 F.max(F.coalesce("debt_group", F.lit(0))).alias("f_debt_group"),
+                 F.count(F.lit(1)).alias("f_rows")))
+
+
+def _date_keys(df: DataFrame) -> list[str]:
+    """``as_of_date`` when the frame carries several as-of dates, else nothing."""
+    return ["as_of_date"] if "as_of_date" in df.columns else []
+
+
+def _as_of_column(df: DataFrame, as_of: dt.date | None) -> Column:
+    return F.col("as_of_date") if _date_keys(df) else date_literal(as_of)
+
+
 def account_positions(accounts: DataFrame, facts: DataFrame | None) -> DataFrame:
     """Account rows with their as-of facts. Every account row pairs with its account's
     facts, so a repeated account row counts its balances again. Null account ids never pair."""
@@ -51,20 +72,20 @@ def account_positions(accounts: DataFrame, facts: DataFrame | None) -> DataFrame
             "f_balance": F.lit(None).cast(MONEY_SUM), "f_quarter": F.lit(None).cast(MONEY_SUM),
             "f_year": F.lit(None).cast(MONEY_SUM), "f_debt_group": F.lit(None).cast("int"),
             "f_rows": F.lit(None).cast("bigint")})
-    return accounts.join(facts, on=["book", "account_id"], how="left")
+    return accounts.join(facts, on=["book", "account_id", *_date_keys(facts)], how="left")
 
 
 def account_keys(positions: DataFrame, as_of: dt.date | None,
                  config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per ``(customer_id, book, account_id)``; null account ids form one key per
-    customer and book."""
-    a = date_literal(as_of)
+    """One row per ``(customer_id, book, account_id)`` (and as-of date, for several dates);
+    null account ids form one key per customer and book."""
+    a = _as_of_column(positions, as_of)
     reporting = F.col("f_rows").isNotNull()
     code = F.col("product_code")
     secured = ~code.isin(*config.unsecured_loan_codes)
     close = F.col("close_date")
     recent_start = F.date_sub(a, config.recent_closure_days)
-    return positions.groupBy("customer_id", "book", "account_id").agg(
+    return positions.groupBy(*_date_keys(positions), "customer_id", "book", "account_id").agg(
         F.sum("f_balance").alias("balance"),
         F.sum("f_quarter").alias("quarter"),
         F.sum("f_year").alias("year"),
@@ -75,7 +96,7 @@ def account_keys(positions: DataFrame, as_of: dt.date | None,
         F.max(F.when(close.isNull() | (close > a), 1).otherwise(0)).alias("active"),
         F.max(F.when((close > recent_start) & (close <= a), 1).otherwise(0)).alias("closed_recently"),
         # Product codes of the key's reporting rows; at most one per account row.
-        F.collect_set(F.when(reporting, code)).alias("codes"),
+        F.sort_array(F.collect_set(F.when(reporting, code))).alias("codes"),
     )
 
 
@@ -88,7 +109,7 @@ def customer_rollup(keys: DataFrame) -> DataFrame:
     """Per customer id (null included): balances, account counts, worst debt group,
     collateral, first start date and activity, from the account keys."""
     reporting = F.col("reporting") == 1
-    return keys.groupBy("customer_id").agg(
+    return keys.groupBy(*_date_keys(keys), "customer_id").agg(
         F.sum(_in_book("deposit", "balance")).alias("current_deposit_balance"),
         F.sum(_in_book("deposit", "quarter")).alias("avg_deposit_balance_90d"),
         F.sum(_in_book("deposit", "year")).alias("avg_deposit_balance_365d"),
@@ -103,13 +124,16 @@ def customer_rollup(keys: DataFrame) -> DataFrame:
         F.min("start_date").alias("first_relationship_date"),
         F.count(F.when(F.col("active") == 1, 1)).alias("num_active_accounts"),
         F.count(F.when(F.col("closed_recently") == 1, 1)).alias("num_closed_accounts_90d"),
+        # Distinct code sets of the customer's keys: bounded by the product catalogue, not
+        # by the number of accounts, and merged on the map side.
+        F.collect_set("codes").alias("code_sets"),
     )
 
 
 def product_holdings_from(keys: DataFrame) -> DataFrame:
     """Distinct (customer_id, product_code) over reporting account rows with a product code,
     taken from the account keys so the inputs are scanned only once."""
-    return (keys.select("customer_id", F.explode("codes").alias("product_code"))
+    return (keys.select(*_date_keys(keys), "customer_id", F.explode("codes").alias("product_code"))
             .distinct())
 
 
@@ -119,11 +143,21 @@ def product_metrics_from(holdings: DataFrame, products: DataFrame) -> DataFrame:
     its size is within the broadcast bound."""
     catalogue = bounded_broadcast(products.select("product_code", "product_group"))
     return (holdings.join(catalogue, on="product_code", how="left")
-            .groupBy("customer_id")
+            .groupBy(*_date_keys(holdings), "customer_id")
             .agg(F.count(F.lit(1)).alias("num_products"),
                  F.countDistinct("product_group").alias("num_product_group")))
 
 
+def catalogue_groups(products: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> dict[int, str] | None:
+    """The catalogue's product code to non-null product group lookup, read once when the
+    catalogue has at most ``max_rows`` rows (product codes are unique), else None."""
+    rows = (products.filter(F.col("product_group").isNotNull())
+            .select("product_code", "product_group").limit(max_rows + 1).collect())
+    if len(rows) > max_rows:
+        return None
+    return {r["product_code"]: r["product_group"] for r in rows}
+
+
 # --- the individual feature queries ------------------------------------------------------
 
 def _positions(tables: PortfolioTables, as_of, books=("deposit", "loan"), with_facts=True):
@@ -239,19 +273,50 @@ FEATURE_COLUMNS = (
 
 
 def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
-                           config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+                           config: SegmentationConfig = DEFAULT_CONFIG,
+                           dates: list[dt.date] | None = None) -> DataFrame:
     """Every ``customers`` row with all its customer columns and the feature columns.
 
     Customers without accounts get zero sums, counts and flags; their first relationship
     date stays null and their tenure is 0. Accounts of owners missing from ``customers``
     fall out at the left join.
+
+    With ``dates`` the frame holds one row per customer and date (column ``as_of_date``):
+    account and customer rows are exploded over the dates, facts are grouped per date, and
+    every join and aggregate is keyed by the date as well, so all dates come from one job.
     """
-    keys = account_keys(_positions(tables, as_of), as_of, config)
+    accounts = book_accounts(tables)
+    customers = tables.customers
+    if dates:
+        day_list = F.array(*[F.lit(d).cast("date") for d in dates])
+        accounts = accounts.withColumn("as_of_date", F.explode(day_list))
+        customers = customers.withColumn("as_of_date", F.explode(day_list))
+        facts = as_of_facts_by_date(book_snapshots(tables), dates)
+    else:
+        facts = as_of_facts(book_snapshots(tables), as_of)
+    keys = account_keys(account_positions(accounts, facts), as_of, config)
     rollup = customer_rollup(keys)
-    products = product_metrics_from(product_holdings_from(keys), tables.products)
-    joined = (tables.customers
-              .join(rollup, "customer_id", "left")
-              .join(products, "customer_id", "left"))
+    join_keys = [*_date_keys(customers), "customer_id"]
+    groups = catalogue_groups(tables.products)
+    if groups is not None:
+        # Product counts from the rollup's code sets: the inputs are scanned once.
+        held = F.array_distinct(F.flatten("code_sets"))
+        code_type = tables.products.schema["product_code"].dataType.simpleString()
+        group_of = F.create_map(*[x for code, group in groups.items()
+                                  for x in (F.lit(code).cast(code_type), F.lit(group))]) if groups \
+            else F.create_map().cast(f"map<{code_type},string>")
+        rollup = rollup.withColumns({
+            "num_products": F.size(held).cast("bigint"),
+            "num_product_group": F.size(F.array_distinct(F.filter(
+                F.transform(held, lambda c: F.try_element_at(group_of, c)),
+                lambda g: g.isNotNull()))).cast("bigint"),
+        }).drop("code_sets")
+        joined = customers.join(rollup, join_keys, "left")
+    else:
+        products = product_metrics_from(product_holdings_from(keys), tables.products)
+        joined = (customers.join(rollup.drop("code_sets"), join_keys, "left")
+                  .join(products, join_keys, "left"))
+    a = _as_of_column(joined, as_of)
     zero = F.lit(0)
     money = {c: F.coalesce(F.col(c), zero).cast(MONEY_SUM) for c in (
         "current_deposit_balance", "avg_deposit_balance_90d", "avg_deposit_balance_365d",
@@ -266,7 +331,7 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
         "worst_debt_group": F.coalesce("worst_debt_group", zero).cast("int"),
         "has_collateral_loan": F.coalesce("has_collateral_loan", zero).cast("int"),
         "relationship_tenure_days": F.coalesce(
-            F.datediff(date_literal(as_of), "first_relationship_date"), zero).cast("int"),
+            F.datediff(a, "first_relationship_date"), zero).cast("int"),
         "have_borrowed": F.when(counts["num_loan_accounts"] > 0, 1).otherwise(0),
         **position_ratio_columns(d, l),
         **trend_ratio_columns(money["avg_deposit_balance_90d"], money["avg_deposit_balance_365d"],

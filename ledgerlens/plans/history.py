@@ -1,11 +1,11 @@
 """Segment history: a resumable backfill over past month ends, migration between
 consecutive month ends and the CRM change feed.
 
-The history table is partitioned by ``as_of_date``; each date is written with dynamic
-partition overwrite and then recorded in a small completion log beside the table. A
-restarted backfill reads the log and computes only the dates not yet recorded; a date
-whose write finished but was not yet recorded is simply rewritten, which leaves the same
-rows. Customer attributes (status, score) are current values, since the inputs hold no
+The history table is partitioned by ``as_of_date``; each group of dates is segmented in
+one job, written with dynamic partition overwrite and then recorded in a small completion
+log beside the table. A restarted backfill reads the log and computes only the dates not
+yet recorded; a date whose write finished but was not yet recorded is simply rewritten,
+which leaves the same rows. Customer attributes (status, score) are current values, since the inputs hold no
 history of them; only snapshots and close dates are tested against each date.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.operators.segments import final_label_expr
-from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame
+from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame_by_date
 from ledgerlens.sources.sinks import read_segments, write_date_partitions
 from ledgerlens.sources.tables import PortfolioTables
 
@@ -44,8 +44,8 @@ def completed_dates(spark: SparkSession, target: str) -> set[dt.date]:
         raise
 
 
-def _record_completed(spark: SparkSession, target: str, day: dt.date) -> None:
-    (spark.createDataFrame([(day,)], "as_of_date date")
+def _record_completed(spark: SparkSession, target: str, days: list[dt.date]) -> None:
+    (spark.createDataFrame([(day,) for day in days], "as_of_date date")
      .write.mode("append").parquet(f"{target}/{COMPLETION_LOG}"))
 
 
@@ -53,22 +53,29 @@ def backfill_segment_history(tables: PortfolioTables, target: str,
                              config: SegmentationConfig = DEFAULT_CONFIG,
                              dates: list[dt.date] | None = None,
                              stop_after: int | None = None,
+                             dates_per_job: int = 12,
                              on_date: Callable[[dt.date], None] | None = None) -> list[dt.date]:
     """Segment the portfolio at every common month end not yet in ``target``.
 
-    Returns the dates computed in this call. ``stop_after`` bounds the number of dates
-    computed in one call (a run window); the next call resumes where it stopped.
+    Pending dates are segmented ``dates_per_job`` at a time in one plan (account rows are
+    exploded over the dates and every aggregate is keyed by date as well), written as their
+    date partitions and then recorded as complete. Returns the dates computed in this call;
+    ``stop_after`` bounds their number (a run window) and the next call resumes where it
+    stopped.
     """
     spark = tables.customers.sparkSession
     todo = [d for d in (dates if dates is not None else common_snapshot_dates(tables))
             if d not in completed_dates(spark, target)]
     if stop_after is not None:
         todo = todo[:stop_after]
-    for day in todo:
-        write_date_partitions(segment_frame(tables, day, config).select(*SEGMENT_COLUMNS), target)
-        _record_completed(spark, target, day)
+    for start in range(0, len(todo), max(dates_per_job, 1)):
+        chunk = todo[start:start + max(dates_per_job, 1)]
+        write_date_partitions(segment_frame_by_date(tables, chunk, config).select(*SEGMENT_COLUMNS),
+                              target)
+        _record_completed(spark, target, chunk)
         if on_date is not None:
-            on_date(day)
+            for day in chunk:
+                on_date(day)
     return todo
 
 

@@ -53,6 +53,12 @@ def segment_frame(tables: PortfolioTables, as_of: dt.date | None,
     return segmented.withColumn("as_of_date", date_literal(as_of))
 
 
+def segment_frame_by_date(tables: PortfolioTables, dates: list[dt.date],
+                          config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The segment tables of several as-of dates in one plan, one row per customer and date."""
+    return classify(customer_feature_frame(tables, None, config, dates=dates), config)
+
+
 def segment_customers(tables: PortfolioTables, as_of: dt.date | str | None = None,
                       config: SegmentationConfig = DEFAULT_CONFIG,
                       publish_to: str | None = None) -> DataFrame:

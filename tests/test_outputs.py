@@ -79,3 +79,14 @@ def test_upsert_is_order_and_replay_independent(spark, tables_small, scratch):
     assert _rows(replayed, curation.CURATED_COLUMNS) == expected
     at_once = curation.upsert_snapshots(tables_small, f"{scratch}/curated-once")
     assert _rows(at_once, curation.CURATED_COLUMNS) == expected
+
+
+def test_multi_date_plan_matches_single_dates(spark, tables_odd):
+    from ledgerlens.plans.segmentation import segment_frame_by_date
+    dates = history.common_snapshot_dates(tables_odd)
+    picked = [dates[0], dates[len(dates) // 2], dates[-1]]
+    together = segment_frame_by_date(tables_odd, picked).select(*SEGMENT_COLUMNS)
+    for day in picked:
+        alone = segment_frame(tables_odd, day).select(*SEGMENT_COLUMNS)
+        assert _rows(together.filter(F.col("as_of_date") == F.lit(day)), SEGMENT_COLUMNS) == \
+            _rows(alone, SEGMENT_COLUMNS)
