@@ -19,10 +19,12 @@ def _plan(df) -> str:
 
 def test_flagship_plan(spark, tables_small):
     as_of = resolve_as_of(tables_small)
-    plan = _plan(segment_frame(tables_small, as_of).select(*SEGMENT_COLUMNS))
+    frame = segment_frame(tables_small, as_of).select(*SEGMENT_COLUMNS)
+    frame.collect()
+    plan = _plan(frame)
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert sum(f"EqualTo(snapshot_date,{as_of.isoformat()})" in line for line in pushed) == 2
     assert "EvalPython" not in plan
     scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)
     assert len(scans) == 5
-    assert "codegen id" in plan
+    assert "isFinalPlan=true" in plan and "codegen id" in plan
