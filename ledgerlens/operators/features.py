@@ -1,16 +1,15 @@
 """Per-customer features at an as-of date.
 
 Everything here derives from one frame, the *account positions*: both account books in one
-union with a ``book`` column, left-joined once to the as-of balance facts on
-``(book, account_id)``. The facts are aggregated per account before the join, so repeated
-snapshot rows are summed on the map side and the join sees one fact row per account.
-
-Two aggregation levels follow. The first groups positions by ``(customer_id, book,
-account_id)``; it needs no new shuffle, because the join already hash-partitioned rows on
-``(book, account_id)``. The second rolls account keys up to customers with plain sums and
-conditional counts (no distinct counts, so no row-multiplying ``Expand``), and it is
-combined on the map side, so a customer that owns a large share of all accounts does not
-overload one task.
+union with a ``book`` column, aggregated to account keys ``(customer_id, book, account_id)``
+and left-joined once to the as-of balance facts on ``(book, account_id)``. Both sides are
+aggregated before the join and combined on the map side: repeated snapshot rows are summed
+per account, and repeated account rows, as well as all rows without an account id, collapse
+per key, so neither a hot account nor the null account id can overload one task.
+
+The keys then roll up to customers with plain sums and conditional counts (no distinct
+counts, so no row-multiplying ``Expand``), combined on the map side, so a customer that owns
+a large share of all accounts does not overload one task either.
 """
 
 from __future__ import annotations
@@ -64,40 +63,64 @@ def _as_of_column(df: DataFrame, as_of: dt.date | None) -> Column:
     return F.col("as_of_date") if _date_keys(df) else date_literal(as_of)
 
 
-def account_positions(accounts: DataFrame, facts: DataFrame | None) -> DataFrame:
-    """Account rows with their as-of facts. Every account row pairs with its account's
-    facts, so a repeated account row counts its balances again. Null account ids never pair."""
-    if facts is None:
-        return accounts.withColumns({
-            "f_balance": F.lit(None).cast(MONEY_SUM), "f_quarter": F.lit(None).cast(MONEY_SUM),
-            "f_year": F.lit(None).cast(MONEY_SUM), "f_debt_group": F.lit(None).cast("int"),
-            "f_rows": F.lit(None).cast("bigint")})
-    return accounts.join(facts, on=["book", "account_id", *_date_keys(facts)], how="left")
+def _null_facts(df: DataFrame) -> DataFrame:
+    return df.withColumns({
+        "f_balance": F.lit(None).cast(MONEY_SUM), "f_quarter": F.lit(None).cast(MONEY_SUM),
+        "f_year": F.lit(None).cast(MONEY_SUM), "f_debt_group": F.lit(None).cast("int"),
+        "f_rows": F.lit(None).cast("bigint")})
 
 
-def account_keys(positions: DataFrame, as_of: dt.date | None,
+def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date | None,
                  config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per ``(customer_id, book, account_id)`` (and as-of date, for several dates);
-    null account ids form one key per customer and book."""
-    a = _as_of_column(positions, as_of)
-    reporting = F.col("f_rows").isNotNull()
+    """The account positions: one row per ``(customer_id, book, account_id)`` (and as-of
+    date, for several dates) with its as-of facts; null account ids form one key per
+    customer and book.
+
+    Account rows are aggregated to keys first, combined on the map side, so repeated rows
+    and all rows without an account id collapse before any shuffle. Only keys with an
+    account id can pair with facts; keys without one are spread over the join's tasks by a
+    salted key that matches nothing, so they never gather in a single null-key task. A key's balances are its account's
+    fact sums times its number of rows: every account row pairs with every fact row.
+    """
+    a = _as_of_column(accounts, as_of)
+    dates = _date_keys(accounts)
     code = F.col("product_code")
-    secured = ~code.isin(*config.unsecured_loan_codes)
     close = F.col("close_date")
     recent_start = F.date_sub(a, config.recent_closure_days)
-    return positions.groupBy(*_date_keys(positions), "customer_id", "book", "account_id").agg(
-        F.sum("f_balance").alias("balance"),
-        F.sum("f_quarter").alias("quarter"),
-        F.sum("f_year").alias("year"),
-        F.max(F.when(reporting, 1).otherwise(0)).alias("reporting"),
-        F.max("f_debt_group").alias("debt_group"),
-        F.max(F.when(reporting, F.when(code.isNotNull() & secured, 1).otherwise(0))).alias("secured"),
+    secured_code = code.isNotNull() & ~code.isin(*config.unsecured_loan_codes)
+    rows = accounts.groupBy(*dates, "customer_id", "book", "account_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max(F.when(secured_code, 1).otherwise(0)).alias("secured_code"),
         F.min(F.coalesce("first_disbursement_date", "open_date")).alias("start_date"),
         F.max(F.when(close.isNull() | (close > a), 1).otherwise(0)).alias("active"),
         F.max(F.when((close > recent_start) & (close <= a), 1).otherwise(0)).alias("closed_recently"),
-        # Product codes of the key's reporting rows; at most one per account row.
-        F.sort_array(F.collect_set(F.when(reporting, code))).alias("codes"),
-    )
+        # The key's product codes; at most one per account row.
+        F.sort_array(F.collect_set(code)).alias("all_codes"))
+    if facts is None:
+        paired = _null_facts(rows)
+    else:
+        # Keys without an account id never pair. They join on a key spread by customer
+        # hash and flagged as id-less, which no fact carries, so they match nothing and
+        # do not gather in one join task.
+        has_id = F.col("account_id").isNotNull()
+        spread = F.coalesce(F.col("account_id"), -1 - F.pmod(F.xxhash64("customer_id"), F.lit(1 << 20)))
+        keyed = rows.withColumns({"_join_id": spread, "_has_id": has_id})
+        fact_side = facts.withColumnsRenamed({"account_id": "_join_id"}).withColumn("_has_id", F.lit(True))
+        paired = keyed.join(fact_side, ["book", "_join_id", "_has_id", *dates], "left") \
+            .drop("_join_id", "_has_id")
+    reporting = F.col("f_rows").isNotNull()
+    n = F.col("rows")
+    no_codes = F.array().cast(f"array<{accounts.schema['product_code'].dataType.simpleString()}>")
+    return paired.select(
+        *dates, "customer_id", "book", "account_id",
+        (F.col("f_balance") * n).alias("balance"),
+        (F.col("f_quarter") * n).alias("quarter"),
+        (F.col("f_year") * n).alias("year"),
+        F.when(reporting, 1).otherwise(0).alias("reporting"),
+        F.col("f_debt_group").alias("debt_group"),
+        F.when(reporting, F.col("secured_code")).alias("secured"),
+        "start_date", "active", "closed_recently",
+        F.when(reporting, F.col("all_codes")).otherwise(no_codes).alias("codes"))
 
 
 def _in_book(book: str, col: str | Column) -> Column:
@@ -160,12 +183,13 @@ def catalogue_groups(products: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -
 
 # --- the individual feature queries ------------------------------------------------------
 
-def _positions(tables: PortfolioTables, as_of, books=("deposit", "loan"), with_facts=True):
+def _keys(tables: PortfolioTables, as_of, books=("deposit", "loan"), with_facts=True,
+          config: SegmentationConfig = DEFAULT_CONFIG):
     accounts = book_accounts(tables).filter(F.col("book").isin(*books))
     facts = None
     if with_facts:
         facts = as_of_facts(book_snapshots(tables).filter(F.col("book").isin(*books)), as_of)
-    return account_positions(accounts, facts)
+    return account_keys(accounts, facts, as_of, config)
 
 
 def _money(col: str) -> Column:
@@ -174,7 +198,7 @@ def _money(col: str) -> Column:
 
 def deposit_metrics(tables: PortfolioTables, as_of: dt.date | None,
                     config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    rollup = customer_rollup(account_keys(_positions(tables, as_of, ("deposit",)), as_of, config))
+    rollup = customer_rollup(_keys(tables, as_of, ("deposit",), config=config))
     return rollup.select("customer_id", _money("current_deposit_balance"),
                          _money("avg_deposit_balance_90d"), _money("avg_deposit_balance_365d"),
                          "num_deposit_accounts")
@@ -182,7 +206,7 @@ def deposit_metrics(tables: PortfolioTables, as_of: dt.date | None,
 
 def loan_metrics(tables: PortfolioTables, as_of: dt.date | None,
                  config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    rollup = customer_rollup(account_keys(_positions(tables, as_of, ("loan",)), as_of, config))
+    rollup = customer_rollup(_keys(tables, as_of, ("loan",), config=config))
     return rollup.select("customer_id", _money("current_loan_balance"),
                          _money("avg_loan_balance_90d"), _money("avg_loan_balance_365d"),
                          "num_loan_accounts", "num_historical_loan_accounts",
@@ -191,13 +215,13 @@ def loan_metrics(tables: PortfolioTables, as_of: dt.date | None,
 
 def collateral_flag(tables: PortfolioTables, as_of: dt.date | None,
                     config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    rollup = customer_rollup(account_keys(_positions(tables, as_of, ("loan",)), as_of, config))
+    rollup = customer_rollup(_keys(tables, as_of, ("loan",), config=config))
     return (rollup.filter(F.col("has_collateral_loan").isNotNull())
             .select("customer_id", F.col("has_collateral_loan").cast("int")))
 
 
 def product_holdings(tables: PortfolioTables, as_of: dt.date | None) -> DataFrame:
-    return product_holdings_from(account_keys(_positions(tables, as_of), as_of))
+    return product_holdings_from(_keys(tables, as_of))
 
 
 def product_metrics(tables: PortfolioTables, as_of: dt.date | None) -> DataFrame:
@@ -206,7 +230,7 @@ def product_metrics(tables: PortfolioTables, as_of: dt.date | None) -> DataFrame
 
 def tenure_metrics(tables: PortfolioTables, as_of: dt.date | None,
                    config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    rollup = customer_rollup(account_keys(_positions(tables, as_of, with_facts=False), as_of, config))
+    rollup = customer_rollup(_keys(tables, as_of, with_facts=False, config=config))
     return (rollup.filter(F.col("first_relationship_date").isNotNull())
             .select("customer_id", "first_relationship_date",
                     F.datediff(date_literal(as_of), "first_relationship_date")
@@ -215,7 +239,7 @@ def tenure_metrics(tables: PortfolioTables, as_of: dt.date | None,
 
 def account_activity(tables: PortfolioTables, as_of: dt.date | None,
                      config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    rollup = customer_rollup(account_keys(_positions(tables, as_of, with_facts=False), as_of, config))
+    rollup = customer_rollup(_keys(tables, as_of, with_facts=False, config=config))
     return rollup.select("customer_id", "num_active_accounts", "num_closed_accounts_90d")
 
 
@@ -294,7 +318,7 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
         facts = as_of_facts_by_date(book_snapshots(tables), dates)
     else:
         facts = as_of_facts(book_snapshots(tables), as_of)
-    keys = account_keys(account_positions(accounts, facts), as_of, config)
+    keys = account_keys(accounts, facts, as_of, config)
     rollup = customer_rollup(keys)
     join_keys = [*_date_keys(customers), "customer_id"]
     groups = catalogue_groups(tables.products)
