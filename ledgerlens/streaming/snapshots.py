@@ -129,18 +129,39 @@ def read_totals(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # --- customer positions --------------------------------------------------------------------
 
-def customer_positions(keys: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per customer owning a current row at a book's latest date: both books' latest dates
-    and the customer's balances there. ``owners`` holds (book, account_id, customer_id)."""
-    # One latest date per book (two values), applied as literals.
-    dates = {r["book"]: r["latest"] for r in
-             keys.groupBy("book").agg(F.max("snapshot_date").alias("latest")).collect()}
-    at_latest_date = F.lit(False)
+# The positions table is partitioned by a hash bucket of the customer id, so a micro-batch
+# that leaves both books' latest month ends in place rewrites only the buckets of the
+# customers whose accounts it touched.
+POSITION_BUCKETS = 64
+
+
+def position_bucket(col: str = "customer_id"):
+    return F.pmod(F.xxhash64(col), F.lit(POSITION_BUCKETS)).cast("int")
+
+
+def latest_dates(keys: DataFrame) -> dict[str, object]:
+    """Each book's latest snapshot date in the key state (two values)."""
+    return {r["book"]: r["latest"] for r in
+            keys.groupBy("book").agg(F.max("snapshot_date").alias("latest")).collect()}
+
+
+def _at_latest(dates: dict[str, object]):
+    condition = F.lit(False)
     for book, day in dates.items():
-        at_latest_date = at_latest_date | ((F.col("book") == book)
-                                           & (F.col("snapshot_date") == F.lit(day)))
-    at_latest = keys.filter(at_latest_date).select("book", "account_id", "balance")
+        condition = condition | ((F.col("book") == book) & (F.col("snapshot_date") == F.lit(day)))
+    return condition
+
+
+def customer_positions(keys: DataFrame, owners: DataFrame, dates: dict[str, object] | None = None,
+                       buckets: list[int] | None = None) -> DataFrame:
+    """Per customer owning a current row at a book's latest date: both books' latest dates
+    and the customer's balances there. ``owners`` holds (book, account_id, customer_id).
+    With ``buckets``, only customers of those position buckets."""
+    dates = latest_dates(keys) if dates is None else dates
+    at_latest = keys.filter(_at_latest(dates)).select("book", "account_id", "balance")
     owned = at_latest.join(owners, ["book", "account_id"])
+    if buckets is not None:
+        owned = owned.filter(position_bucket().isin(*buckets))
     per_customer = owned.groupBy("customer_id").agg(*[
         F.coalesce(F.sum(F.when(F.col("book") == b, F.coalesce("balance", F.lit(0)))), F.lit(0))
         .cast("decimal(29,2)").alias(f"{b}_balance") for b in ("deposit", "loan")])
@@ -150,17 +171,52 @@ def customer_positions(keys: DataFrame, owners: DataFrame) -> DataFrame:
         F.lit(dates.get("loan")).cast("date").alias("loan_date"), "loan_balance")
 
 
+def _stored_latest(spark: SparkSession, state_dir: str) -> dict[str, object]:
+    try:
+        rows = spark.read.schema("book string, latest date").parquet(f"{state_dir}/positions_latest").collect()
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return {}
+        raise
+    return {r["book"]: r["latest"] for r in rows}
+
+
 def position_hook(owners: DataFrame) -> BatchHook:
-    """Recompute the positions table after a batch (a new latest date moves everyone)."""
+    """Upsert the positions of the customers a batch changed.
+
+    If the batch moved a book's latest month end, every customer's position moves and all
+    buckets are rewritten; otherwise only the buckets of customers owning an account the
+    batch touched at a latest month end are recomputed and replaced (dynamic partition
+    overwrite). The latest dates used are stored after the write, so a replayed batch
+    recomputes from the same state.
+    """
     def hook(spark: SparkSession, state_dir: str, touched: DataFrame, batch_id: int) -> None:
-        positions = customer_positions(read_key_log(spark, state_dir), owners).checkpoint(eager=True)
-        positions.write.mode("overwrite").parquet(f"{state_dir}/positions")
+        keys = read_key_log(spark, state_dir)
+        dates = latest_dates(keys)
+        target = f"{state_dir}/positions"
+        if dates != _stored_latest(spark, state_dir):
+            buckets = None
+        else:
+            changed = touched.filter(_at_latest(dates)).join(owners, ["book", "account_id"])
+            buckets = sorted(r[0] for r in changed.select(position_bucket()).distinct().collect())
+            if not buckets:
+                return
+        positions = (customer_positions(keys, owners, dates, buckets)
+                     .withColumn("bucket", position_bucket()).checkpoint(eager=True))
+        if buckets is None:
+            positions.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        else:
+            write_date_partitions(positions, target, "bucket")
+        (spark.createDataFrame(list(dates.items()), "book string, latest date")
+         .write.mode("overwrite").parquet(f"{state_dir}/positions_latest"))
     return hook
 
 
 def read_positions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema("customer_id bigint, deposit_date date, deposit_balance decimal(29,2), "
-                             "loan_date date, loan_balance decimal(29,2)").parquet(f"{state_dir}/positions")
+    return (spark.read.schema("customer_id bigint, deposit_date date, deposit_balance decimal(29,2), "
+                              "loan_date date, loan_balance decimal(29,2), bucket int")
+            .parquet(f"{state_dir}/positions")
+            .select("customer_id", "deposit_date", "deposit_balance", "loan_date", "loan_balance"))
 
 
 # --- debt group alerts ---------------------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.snapshots import book_snapshots, current_versions
+from ledgerlens.operators.snapshots import book_accounts, book_snapshots, current_versions
 from ledgerlens.streaming import snapshots as streams
 
 
@@ -24,7 +24,10 @@ def test_totals_and_alerts_survive_restart(spark, tables_small, scratch):
     state = f"{scratch}/state"
     owners = (tables_small.loan_accounts.filter(F.col("account_id").isNotNull() & F.col("customer_id").isNotNull())
               .select("account_id", "customer_id").distinct())
-    hooks = [streams.refresh_totals, streams.alert_hook(owners)]
+    book_owners = (book_accounts(tables_small).filter(F.col("account_id").isNotNull())
+                   .join(tables_small.customers.select("customer_id"), "customer_id", "left_semi")
+                   .select("book", "account_id", "customer_id").distinct())
+    hooks = [streams.refresh_totals, streams.alert_hook(owners), streams.position_hook(book_owners)]
     half = len(months) // 2
     _land(tables_small.deposit_snapshots, deposits, months[:half])
     _land(loan_rows, loans, months[:half])
@@ -48,3 +51,29 @@ def test_totals_and_alerts_survive_restart(spark, tables_small, scratch):
     expected_alerts = streams.debt_group_alerts(keys, owners)
     assert sorted(map(tuple, streams.read_alerts(spark, state).collect())) == \
         sorted(map(tuple, expected_alerts.collect()))
+    expected_positions = streams.customer_positions(keys, book_owners)
+    assert sorted(map(tuple, streams.read_positions(spark, state).collect())) == \
+        sorted(map(tuple, expected_positions.collect()))
+
+
+def test_positions_upsert_only_touched_buckets(spark, tables_small, scratch, monkeypatch):
+    rewrites = []
+    original = streams.write_date_partitions
+
+    def counting(df, target, col="as_of_date"):
+        rewrites.append(col)
+        return original(df, target, col)
+
+    monkeypatch.setattr(streams, "write_date_partitions", counting)
+    for name, table in (("deposits", tables_small.deposit_snapshots), ("loans", tables_small.loan_snapshots)):
+        months = sorted(r[0] for r in table.select(F.date_format("loaded_at", "yyyy-MM")).distinct().collect())
+        _land(table, f"{scratch}/{name}", months)
+    owners = (book_accounts(tables_small).filter(F.col("account_id").isNotNull())
+              .select("book", "account_id", "customer_id").distinct())
+    state = f"{scratch}/state"
+    streams.run_snapshot_stream(spark, f"{scratch}/deposits", f"{scratch}/loans", state,
+                                [streams.position_hook(owners)], max_files_per_trigger=1)
+    assert "bucket" in rewrites
+    keys = current_versions(book_snapshots(tables_small)).withColumn("rows", F.lit(1))
+    assert sorted(map(tuple, streams.read_positions(spark, state).collect())) == \
+        sorted(map(tuple, streams.customer_positions(keys, owners).collect()))
