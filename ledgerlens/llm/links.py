@@ -2,17 +2,21 @@
 
 ``linked_groups`` takes ``(key, id)`` rows, where similar items share a key, the items'
 contents, and a function that compares the contents of pairs. In large buckets most members confirm with one common member, so the
-pairs grow with the bucket and not with its square; whatever that leaves apart is then
-compared across the groups found so far, so no confirmed link is missed.
+pairs grow with the bucket and not with its square; those left apart are then compared with
+other members, a few at a time, as long as that joins groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Members of a bucket that the others are compared with in one step.
+PICKED = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``edges`` ``(a, b)``; the component is the smallest
@@ -59,9 +63,11 @@ def linked_groups(keys: DataFrame, contents: DataFrame,
     ``keys``: ``(key, id)``. ``contents``: ``(id, content)``, where rows with the same id
     have the same content. ``similar``: from candidates
     ``(a, b, left, right)`` with both contents to the pairs ``(a, b)`` that are links. Pairs
-    are tried in three steps: each member of a bucket with the bucket's smallest id; each
-    with a member picked anew for each bucket, where their groups still differ; and last all
-    pairs across the groups that still share a bucket. No pair is compared twice.
+    are tried in turns: each member of a bucket with the bucket's smallest id, then, where
+    groups in a bucket still differ, each with a few members picked anew for each bucket and
+    turn, until a turn finds no new link. No pair is compared twice. Similar items share many
+    buckets, small ones among them, and a group has many ways to connect; a link is only missed
+    if all of its buckets are large, no pick hits it and no other path joins its ends.
     """
     shared = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other != last")
     members = keys.join(shared.select("key", "other"), "key").checkpoint()
@@ -75,15 +81,16 @@ def linked_groups(keys: DataFrame, contents: DataFrame,
 
     tried = _pairs(members).checkpoint()
     groups = connected_components(confirmed(tried))
-    for pick in (_one_other, _all_others):
-        rows = _across_groups(members, groups)
-        pairs = _pairs(pick(rows)).join(tried, ["a", "b"], "left_anti").checkpoint()
+    for turn in count():
+        pairs = _pairs(_few_others(turn, _across_groups(members, groups))).join(
+            tried, ["a", "b"], "left_anti").checkpoint()
         if pairs.isEmpty():
-            continue
+            return groups
+        links = confirmed(pairs).checkpoint()
+        if links.isEmpty() and turn:
+            return groups
         tried = tried.union(pairs)
-        groups = connected_components(
-            confirmed(pairs).union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-    return groups
+        groups = connected_components(links.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -100,15 +107,11 @@ def _across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return named.join(mixed.where("low != high").select("key"), "key").checkpoint()
 
 
-def _one_other(rows: DataFrame) -> DataFrame:
-    """Each row with one member of its bucket, the same for all, if that is in another group."""
-    picked = rows.groupBy("key").agg(
-        F.min_by(F.struct("id", "component"), F.xxhash64("id", "key")).alias("picked"))
-    return rows.join(picked, "key").where("component != picked.component").select(
-        "id", F.col("picked.id").alias("other"))
-
+def _few_others(turn: int, rows: DataFrame) -> DataFrame:
+    """Each row with those of up to ``PICKED`` members of its bucket that are in another group."""
+    picks = [F.min_by(F.struct(F.col("id").alias("other"), F.col("component").alias("theirs")),
+                      F.xxhash64("id", "key", F.lit(turn * PICKED + i))) for i in range(PICKED)]
+    picked = rows.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("picked"))
+    across = F.filter("picked", lambda one: one["theirs"] != F.col("component"))
+    return rows.join(picked, "key").select("id", F.explode(across["other"]).alias("other"))
 
-def _all_others(rows: DataFrame) -> DataFrame:
-    """Each row with all members of its bucket that are in a later group."""
-    others = rows.select("key", F.col("id").alias("other"), F.col("component").alias("later"))
-    return rows.join(others, "key").where("component < later").select("id", "other")
