@@ -1,4 +1,4 @@
-"""Frame-level helpers: bounded broadcasts, global positions and the job workspace."""
+"""Frame-level helpers: global positions and the job workspace."""
 
 from __future__ import annotations
 
@@ -8,21 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is returned
-    unmarked, and Spark picks a shuffle join (or adaptive execution converts it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the session's shared checkpoint directory.
 
@@ -45,8 +30,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     frame nor one very large group ever lands in a single task: the sorted frame is
     checkpointed, each task's rows per group are counted, the counts become running offsets
     over that small table (one row per task and group), and each row adds its offset to its
-    place inside its task. The result keeps the sorted task layout, so reading it returns
-    rows in ``order``.
+    place inside its task. The result is sorted by position.
     """
     keys = [F.col(c) for c in partition_by]
     ordered = df.orderBy(*keys, *order)
@@ -66,6 +50,6 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     condition = F.col("_task") == F.col("_offset_task")
     for c in partition_by:
         condition = condition & F.col(c).eqNullSafe(F.col(renamed[c]))
-    positioned = ordered.join(bounded_broadcast(offsets), on=condition).select(
+    positioned = ordered.join(offsets, on=condition).select(
         *df.columns, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias(name))
-    return positioned.sortWithinPartitions(*keys, name)
+    return positioned.orderBy(*keys, name)

@@ -1,18 +1,11 @@
 """Reference SQL statements kept beside the queries they state (DuckDB dialect, input
-tables registered as views under their names). Statements over the segment table embed
-the segment statement where they say ``__SEGMENTS__``."""
+tables registered as views under their names). Report statements also read the segment table,
+as a view named ``segments``."""
 
 from __future__ import annotations
 
 from importlib import resources
 
-SEGMENTS_PLACEHOLDER = "__SEGMENTS__"
-
 
 def load_sql(package: str, name: str) -> str:
-    text = resources.files(package).joinpath(f"{name}.sql").read_text()
-    if SEGMENTS_PLACEHOLDER in text:
-        segments = resources.files("ledgerlens.plans").joinpath("segment_customers.sql").read_text()
-        body = "\n".join(line for line in segments.splitlines() if not line.startswith("--"))
-        text = text.replace(SEGMENTS_PLACEHOLDER, body)
-    return text
+    return resources.files(package).joinpath(f"{name}.sql").read_text()

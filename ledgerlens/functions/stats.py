@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.frames import bounded_broadcast
 
 
 def boxplot(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -28,7 +27,7 @@ def boxplot(df: DataFrame, group: str, value: str) -> DataFrame:
         F.col("g").alias("fg"),
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
-    fenced = values.join(bounded_broadcast(fences), values["g"].eqNullSafe(F.col("fg")))
+    fenced = values.join(fences, values["g"].eqNullSafe(F.col("fg")))
     v = F.col("v")
     tails = fenced.groupBy("fg").agg(
         F.min(F.when(v >= F.col("lo"), v)).alias("lower_whisker"),

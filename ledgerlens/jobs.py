@@ -33,7 +33,7 @@ def _run(spark: SparkSession, location: str):
     return tables, snap.resolve_as_of(tables)
 
 
-def _segments(spark: SparkSession, location: str):
+def segment_base(spark: SparkSession, location: str):
     """Segment once, write the result with the report columns, and hand reports the
     written table: report filters then reach a Parquet scan instead of being pushed into
     the classification expressions."""
@@ -110,7 +110,7 @@ def customer_features(spark, location):
 
 def _segment_column(name: str):
     def job(spark, location):
-        return _segments(spark, location)[2].select("customer_id", name)
+        return segment_frame(*_run(spark, location)).select("customer_id", name)
     job.__name__ = name
     job.__doc__ = f"Per customer: {name.replace('_', ' ')}."
     return job
@@ -132,11 +132,11 @@ def segment_customers(spark, location):
     tables, as_of = _run(spark, location)
     target = workspace(spark, "segments")
     publish_segments(segment_frame(tables, as_of).select(*SEGMENT_COLUMNS), target)
-    return read_segments(spark, target).filter(F.col("as_of_date") == snap.date_literal(as_of))
+    return read_segments(spark, target).filter(F.col("as_of_date").eqNullSafe(snap.date_literal(as_of)))
 
 
 def customer_worklist_job(spark, location):
-    return customer_worklist(_segments(spark, location)[2].select(*SEGMENT_COLUMNS))
+    return customer_worklist(segment_base(spark, location)[2].select(*SEGMENT_COLUMNS))
 
 
 def publish_segments_job(spark, location):
@@ -149,24 +149,24 @@ def publish_segments_job(spark, location):
 # --- portfolio -----------------------------------------------------------------------------
 
 def segment_distribution(spark, location):
-    return portfolio.segment_distribution(_segments(spark, location)[2])
+    return portfolio.segment_distribution(segment_base(spark, location)[2])
 
 
 def segment_dimension_counts(spark, location):
-    return portfolio.segment_dimension_counts(_segments(spark, location)[2])
+    return portfolio.segment_dimension_counts(segment_base(spark, location)[2])
 
 
 def value_risk_matrix(spark, location):
-    return portfolio.value_risk_matrix(_segments(spark, location)[2])
+    return portfolio.value_risk_matrix(segment_base(spark, location)[2])
 
 
 def portfolio_kpis(spark, location):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of, segments = segment_base(spark, location)
     return portfolio.portfolio_kpis(segments, as_of)
 
 
 def branch_rollup_kpis(spark, location):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of, segments = segment_base(spark, location)
     return portfolio.branch_rollup_kpis(segments, tables.branches)
 
 
@@ -175,19 +175,19 @@ def balance_trend(spark, location):
 
 
 def product_activity_mix(spark, location):
-    return portfolio.product_activity_mix(_segments(spark, location)[2])
+    return portfolio.product_activity_mix(segment_base(spark, location)[2])
 
 
 def customer_profile(spark, location, ids=PROFILE_IDS, name_fragment=PROFILE_NAME_FRAGMENT):
-    return profile.customer_profile(_segments(spark, location)[2], ids, name_fragment)
+    return profile.customer_profile(segment_base(spark, location)[2], ids, name_fragment)
 
 
 def profile_radar(spark, location):
-    return profile.profile_radar(_segments(spark, location)[2])
+    return profile.profile_radar(segment_base(spark, location)[2])
 
 
 def rm_portfolio(spark, location):
-    return portfolio.rm_portfolio(_segments(spark, location)[2])
+    return portfolio.rm_portfolio(segment_base(spark, location)[2])
 
 
 def account_breakdown(spark, location):
@@ -198,11 +198,11 @@ def account_breakdown(spark, location):
 # --- risk ----------------------------------------------------------------------------------
 
 def risk_kpis(spark, location):
-    return risk.risk_kpis(_segments(spark, location)[2])
+    return risk.risk_kpis(segment_base(spark, location)[2])
 
 
 def at_risk_distribution(spark, location):
-    return risk.at_risk_distribution(_segments(spark, location)[2])
+    return risk.at_risk_distribution(segment_base(spark, location)[2])
 
 
 def debt_group_trend(spark, location):
@@ -227,7 +227,7 @@ def npl_provision_forecast(spark, location):
 
 
 def risk_score_boxplot(spark, location):
-    return risk.risk_score_boxplot(_segments(spark, location)[2])
+    return risk.risk_score_boxplot(segment_base(spark, location)[2])
 
 
 def risk_score_quartiles_approx(spark, location):
@@ -235,43 +235,43 @@ def risk_score_quartiles_approx(spark, location):
 
 
 def collateral_review_list(spark, location):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of, segments = segment_base(spark, location)
     return risk.collateral_review_list(tables, segments, as_of)
 
 
 # --- care and cross-sell -------------------------------------------------------------------
 
 def care_triggers(spark, location):
-    return care.care_triggers(_segments(spark, location)[2])
+    return care.care_triggers(segment_base(spark, location)[2])
 
 
 def care_kpis(spark, location):
-    return care.care_kpis(_segments(spark, location)[2])
+    return care.care_kpis(segment_base(spark, location)[2])
 
 
 def activation_score(spark, location):
-    return care.activation_score(_segments(spark, location)[2])
+    return care.activation_score(segment_base(spark, location)[2])
 
 
 def activation_score_boxplot(spark, location):
-    return care.activation_score_boxplot(_segments(spark, location)[2])
+    return care.activation_score_boxplot(segment_base(spark, location)[2])
 
 
 def activation_workload(spark, location):
-    return care.activation_workload(_segments(spark, location)[2])
+    return care.activation_workload(segment_base(spark, location)[2])
 
 
 def balance_decline_ranking(spark, location, k: int = 20):
-    return care.balance_decline_ranking(_segments(spark, location)[2], k)
+    return care.balance_decline_ranking(segment_base(spark, location)[2], k)
 
 
 def maturity_tracker(spark, location, horizon_days: int = 365):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of, segments = segment_base(spark, location)
     return care.maturity_tracker(tables, segments, as_of, horizon_days)
 
 
 def maturity_contact_list(spark, location, horizon_days: int = 90):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of, segments = segment_base(spark, location)
     return care.maturity_contact_list(tables, segments, as_of, horizon_days)
 
 
@@ -280,7 +280,7 @@ def _known_holdings(tables, as_of):
 
 
 def cross_sell_targets(spark, location):
-    tables, as_of, segments = _segments(spark, location)
+    tables, as_of, segments = segment_base(spark, location)
     return care.cross_sell_targets(segments, features.product_holdings(tables, as_of), tables.products)
 
 
@@ -382,8 +382,8 @@ def segment_change_feed(spark, location):
 
 
 def branch_worklist_export(spark, location):
-    tables, as_of, segments = _segments(spark, location)
-    target = f"{workspace(spark, 'branch-worklists')}/as_of_date={as_of.isoformat()}"
+    tables, as_of, segments = segment_base(spark, location)
+    target = f"{workspace(spark, 'branch-worklists')}/as_of_date={as_of}"
     branch_export.export_branch_worklist(segments, tables.branches, target)
     return read_branch_export(spark, target)
 

@@ -1,5 +1,4 @@
 -- Activation score of passive and dormant customers.
-WITH segments AS (__SEGMENTS__)
 SELECT s.customer_id, s.final_segmentation_priority, c.department,
        CAST(least(50, floor(s.relationship_tenure_days / 73)) + 10 * least(s.num_active_accounts, 3)
             + CASE WHEN s.risk_flag = 'Low Risk Identified' THEN 20 ELSE 0 END AS INTEGER) AS activation_score

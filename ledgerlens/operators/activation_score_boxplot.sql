@@ -1,6 +1,5 @@
 -- Box-and-whisker statistics of activation scores per department.
-WITH segments AS (__SEGMENTS__),
-v AS (SELECT c.department AS g,
+WITH v AS (SELECT c.department AS g,
              CAST(least(50, floor(s.relationship_tenure_days / 73)) + 10 * least(s.num_active_accounts, 3)
                   + CASE WHEN s.risk_flag = 'Low Risk Identified' THEN 20 ELSE 0 END AS INTEGER) AS x
       FROM segments s JOIN customers c ON c.customer_id = s.customer_id

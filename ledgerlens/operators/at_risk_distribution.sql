@@ -1,6 +1,5 @@
 -- At-risk customers over the five risk priorities.
-WITH segments AS (__SEGMENTS__),
-pr AS (SELECT CAST(range + 1 AS INTEGER) AS priority FROM range(5)),
+WITH pr AS (SELECT CAST(range + 1 AS INTEGER) AS priority FROM range(5)),
 agg AS (SELECT final_segmentation_priority AS priority, count(*) AS n, sum(current_loan_balance) AS l
         FROM segments WHERE final_segmentation_priority BETWEEN 1 AND 5 GROUP BY 1)
 SELECT pr.priority,

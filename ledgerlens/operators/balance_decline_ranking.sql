@@ -1,5 +1,4 @@
 -- The twenty high-value customers with the steepest deposit decline.
-WITH segments AS (__SEGMENTS__)
 SELECT CAST(row_number() OVER (ORDER BY deposit_trend_ratio, customer_id) AS INTEGER) AS rank,
        customer_id, customer_name, current_deposit_balance, deposit_trend_ratio,
        (deposit_trend_ratio - 1) * 100 AS decline_pct

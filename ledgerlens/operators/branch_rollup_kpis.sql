@@ -1,6 +1,5 @@
 -- Customers and balances per branch, with area subtotals and a grand total.
-WITH segments AS (__SEGMENTS__),
-rows AS (SELECT c.branch, b.area, s.current_deposit_balance AS d, s.current_loan_balance AS l,
+WITH rows AS (SELECT c.branch, b.area, s.current_deposit_balance AS d, s.current_loan_balance AS l,
                 s.final_segmentation_priority AS p
          FROM segments s JOIN customers c ON c.customer_id = s.customer_id
          LEFT JOIN branches b ON b.branch_code = c.branch)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
-from ledgerlens.functions.frames import bounded_broadcast
 from ledgerlens.functions.stats import boxplot
 from ledgerlens.operators.features import as_of_facts
 from ledgerlens.operators.snapshots import book_accounts, book_snapshots, date_literal
@@ -170,7 +169,7 @@ def cross_sell_targets(segments: DataFrame, holdings: DataFrame, products: DataF
     all_groups = sorted(r[0] for r in catalogue.select("product_group").collect())
     targets = segments.filter(F.col("final_segmentation_priority").isin(*L.CROSS_SELL_PRIORITIES)
                               ).select("customer_id")
-    group_of = bounded_broadcast(products.select("product_code", "product_group"))
+    group_of = products.select("product_code", "product_group")
     held = (holdings.join(group_of, "product_code")
             .filter(F.col("product_group").isNotNull())
             .groupBy("customer_id").agg(F.collect_set("product_group").alias("held")))

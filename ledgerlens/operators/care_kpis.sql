@@ -1,6 +1,5 @@
 -- Customers, balances and managers behind each care action.
-WITH segments AS (__SEGMENTS__),
-t AS (SELECT CASE WHEN s.final_segmentation_priority = 6 THEN 'retention'
+WITH t AS (SELECT CASE WHEN s.final_segmentation_priority = 6 THEN 'retention'
                   WHEN s.final_segmentation_priority IN (7, 10) THEN 'cross_sell'
                   ELSE 'activation' END AS action,
              s.current_deposit_balance AS d, s.current_loan_balance AS l, c.relationship_manager AS rm

@@ -1,5 +1,4 @@
 -- One care action per customer in a retention, cross-sell or activation priority.
-WITH segments AS (__SEGMENTS__)
 SELECT s.customer_id, s.final_segmentation_priority,
        CASE WHEN s.final_segmentation_priority = 6 THEN 'retention'
             WHEN s.final_segmentation_priority IN (7, 10) THEN 'cross_sell'

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.frames import bounded_broadcast
 
 
 def known_holdings(holdings: DataFrame, customers: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def product_holders(holdings: DataFrame, products: DataFrame, customers: DataFra
     per_product = holdings.groupBy("product_code").agg(
         F.countDistinct("customer_id").alias("holders"))
     base = customers.count()
-    catalogue = bounded_broadcast(products.select("product_code", "product_group", "product_name"))
+    catalogue = products.select("product_code", "product_group", "product_name")
     penetration = F.col("holders") / F.lit(base) if base else F.lit(None).cast("double")
     return (per_product.join(catalogue, "product_code", "left")
             .select("product_code", "product_group", "product_name", "holders",

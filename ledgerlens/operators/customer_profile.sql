@@ -1,5 +1,4 @@
 -- Profiles of customer 3099999999 and of customers whose name contains 'lâm nguyệt'.
-WITH segments AS (__SEGMENTS__)
 SELECT s.customer_id, s.customer_name, s.tier_name, s.age_group, s.occupation, s.district,
        c.relationship_manager, c.branch, c.department, s.risk_score, s.current_deposit_balance,
        s.current_loan_balance, s.deposit_trend_ratio, s.loan_trend_ratio, s.relationship_trend_ratio,

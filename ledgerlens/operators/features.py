@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.functions.columns import ratio
-from ledgerlens.functions.frames import BROADCAST_ROW_LIMIT, bounded_broadcast
 from ledgerlens.operators.snapshots import book_accounts, book_snapshots, date_literal
 from ledgerlens.sources.tables import PortfolioTables
 
@@ -84,6 +83,7 @@ def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date |
     """
     a = _as_of_column(accounts, as_of)
     dates = _date_keys(accounts)
+    with_groups = "product_groups" in accounts.columns
     code = F.col("product_code")
     close = F.col("close_date")
     recent_start = F.date_sub(a, config.recent_closure_days)
@@ -95,7 +95,9 @@ def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date |
         F.max(F.when(close.isNull() | (close > a), 1).otherwise(0)).alias("active"),
         F.max(F.when((close > recent_start) & (close <= a), 1).otherwise(0)).alias("closed_recently"),
         # The key's product codes; at most one per account row.
-        F.sort_array(F.collect_set(code)).alias("all_codes"))
+        F.sort_array(F.collect_set(code)).alias("all_codes"),
+        *([F.sort_array(F.array_distinct(F.flatten(F.collect_set("product_groups")))).alias("all_groups")]
+          if with_groups else []))
     if facts is None:
         paired = _null_facts(rows)
     else:
@@ -120,7 +122,9 @@ def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date |
         F.col("f_debt_group").alias("debt_group"),
         F.when(reporting, F.col("secured_code")).alias("secured"),
         "start_date", "active", "closed_recently",
-        F.when(reporting, F.col("all_codes")).otherwise(no_codes).alias("codes"))
+        F.when(reporting, F.col("all_codes")).otherwise(no_codes).alias("codes"),
+        *([F.when(reporting, F.col("all_groups")).otherwise(F.array().cast("array<string>")).alias("groups")]
+          if with_groups else []))
 
 
 def _in_book(book: str, col: str | Column) -> Column:
@@ -150,6 +154,7 @@ def customer_rollup(keys: DataFrame) -> DataFrame:
         # Distinct code sets of the customer's keys: bounded by the product catalogue, not
         # by the number of accounts, and merged on the map side.
         F.collect_set("codes").alias("code_sets"),
+        *([F.collect_set("groups").alias("group_sets")] if "groups" in keys.columns else []),
     )
 
 
@@ -162,23 +167,19 @@ def product_holdings_from(keys: DataFrame) -> DataFrame:
 
 def product_metrics_from(holdings: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer: distinct products and distinct non-null product groups. A code missing
-    from the catalogue adds a product but no group. The catalogue is broadcast only when
-    its size is within the broadcast bound."""
-    catalogue = bounded_broadcast(products.select("product_code", "product_group"))
+    from the catalogue adds a product but no group."""
+    catalogue = products.select("product_code", "product_group")
     return (holdings.join(catalogue, on="product_code", how="left")
             .groupBy(*_date_keys(holdings), "customer_id")
             .agg(F.count(F.lit(1)).alias("num_products"),
                  F.countDistinct("product_group").alias("num_product_group")))
 
 
-def catalogue_groups(products: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> dict[int, str] | None:
-    """The catalogue's product code to non-null product group lookup, read once when the
-    catalogue has at most ``max_rows`` rows (product codes are unique), else None."""
-    rows = (products.filter(F.col("product_group").isNotNull())
-            .select("product_code", "product_group").limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        return None
-    return {r["product_code"]: r["product_group"] for r in rows}
+def with_product_groups(accounts: DataFrame, products: DataFrame) -> DataFrame:
+    """Accounts with ``product_groups``, the distinct non-null groups of their product code in
+    the catalogue; null if it has none. Repeated codes never repeat an account."""
+    groups = products.groupBy("product_code").agg(F.collect_set("product_group").alias("product_groups"))
+    return accounts.join(groups, "product_code", "left")
 
 
 # --- the individual feature queries ------------------------------------------------------
@@ -309,7 +310,7 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
     account and customer rows are exploded over the dates, facts are grouped per date, and
     every join and aggregate is keyed by the date as well, so all dates come from one job.
     """
-    accounts = book_accounts(tables)
+    accounts = with_product_groups(book_accounts(tables), tables.products)
     customers = tables.customers
     if dates:
         day_list = F.array(*[F.lit(d).cast("date") for d in dates])
@@ -321,25 +322,11 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
     keys = account_keys(accounts, facts, as_of, config)
     rollup = customer_rollup(keys)
     join_keys = [*_date_keys(customers), "customer_id"]
-    groups = catalogue_groups(tables.products)
-    if groups is not None:
-        # Product counts from the rollup's code sets: the inputs are scanned once.
-        held = F.array_distinct(F.flatten("code_sets"))
-        code_type = tables.products.schema["product_code"].dataType.simpleString()
-        group_of = F.create_map(*[x for code, group in groups.items()
-                                  for x in (F.lit(code).cast(code_type), F.lit(group))]) if groups \
-            else F.create_map().cast(f"map<{code_type},string>")
-        rollup = rollup.withColumns({
-            "num_products": F.size(held).cast("bigint"),
-            "num_product_group": F.size(F.array_distinct(F.filter(
-                F.transform(held, lambda c: F.try_element_at(group_of, c)),
-                lambda g: g.isNotNull()))).cast("bigint"),
-        }).drop("code_sets")
-        joined = customers.join(rollup, join_keys, "left")
-    else:
-        products = product_metrics_from(product_holdings_from(keys), tables.products)
-        joined = (customers.join(rollup.drop("code_sets"), join_keys, "left")
-                  .join(products, join_keys, "left"))
+    rollup = rollup.withColumns({
+        "num_products": F.size(F.array_distinct(F.flatten("code_sets"))).cast("bigint"),
+        "num_product_group": F.size(F.array_distinct(F.flatten("group_sets"))).cast("bigint"),
+    }).drop("code_sets", "group_sets")
+    joined = customers.join(rollup, join_keys, "left")
     a = _as_of_column(joined, as_of)
     zero = F.lit(0)
     money = {c: F.coalesce(F.col(c), zero).cast(MONEY_SUM) for c in (

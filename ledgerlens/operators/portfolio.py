@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
-from ledgerlens.functions.frames import bounded_broadcast
 from ledgerlens.operators.segments import final_label_expr
 from ledgerlens.operators.snapshots import date_literal
 
@@ -91,7 +90,7 @@ def portfolio_kpis(segments: DataFrame, as_of: dt.date | None) -> DataFrame:
 
 def branch_rollup_kpis(segments: DataFrame, branches: DataFrame) -> DataFrame:
     """Customers and balances per (area, branch), with area subtotals and a grand total."""
-    areas = bounded_broadcast(branches.select(F.col("branch_code").alias("branch"), "area"))
+    areas = branches.select(F.col("branch_code").alias("branch"), "area")
     at_risk = F.col("final_segmentation_priority").isin(*L.AT_RISK_PRIORITIES)
     rolled = (segments.select("branch", "current_deposit_balance", "current_loan_balance",
                               "final_segmentation_priority")

@@ -1,6 +1,5 @@
 -- Customer shares by product segment, activity and dormancy.
-WITH segments AS (__SEGMENTS__),
-long AS (
+WITH long AS (
     SELECT 'product_segment' AS dimension, product_segment AS label FROM segments
     UNION ALL SELECT 'activity', CASE WHEN num_active_accounts > 0 THEN 'active' ELSE 'inactive' END FROM segments
     UNION ALL SELECT 'dormancy', CASE WHEN final_segmentation_priority IN (18, 19) THEN 'dormant'

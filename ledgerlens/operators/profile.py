@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from ledgerlens.functions.frames import bounded_broadcast
 from ledgerlens.operators.features import as_of_facts
 from ledgerlens.operators.snapshots import book_accounts, book_snapshots, date_literal
 from ledgerlens.sources.tables import PortfolioTables
@@ -35,10 +34,10 @@ RADAR_AXES = (
 
 
 def fold_text(text: str | None) -> str | None:
-    """Composed Unicode, single spaces, trimmed and lower-cased; accents are kept."""
+    """Composed Unicode, single spaces, trimmed and case-folded; accents are kept."""
     if text is None:
         return None
-    return " ".join(unicodedata.normalize("NFC", text).split()).lower()
+    return " ".join(unicodedata.normalize("NFC", text).split()).casefold()
 
 
 @pandas_udf(T.StringType())
@@ -86,9 +85,9 @@ def account_breakdown(tables: PortfolioTables, as_of: dt.date | None) -> DataFra
     """One row per account (book, account id) of a known customer, with its as-of balance
     and its share of the customer's total.
 
-    The customer totals come from a grouped sum joined back, not from a window, so a
-    customer owning a large share of all accounts is split across tasks by adaptive
-    skew-join handling instead of landing whole in one window partition.
+    The customer totals come from a grouped sum joined back, not from a window. They are stored
+    first, so the join shuffles both sides anew and adaptive execution can split a customer who
+    owns a large share of all accounts over several tasks.
     """
     a = date_literal(as_of)
     accounts = (book_accounts(tables).filter(F.col("account_id").isNotNull())
@@ -100,11 +99,11 @@ def account_breakdown(tables: PortfolioTables, as_of: dt.date | None) -> DataFra
         F.when(F.count(F.lit(1)) == F.count("close_date"), F.max("close_date")).alias("close_date"),
         F.max("maturity_date").alias("maturity_date"))
     facts = as_of_facts(book_snapshots(tables), as_of).select("book", "account_id", "f_balance")
-    catalogue = bounded_broadcast(tables.products.select("product_code", "product_group"))
+    catalogue = tables.products.select("product_code", "product_group")
     rows = (per_account.join(facts, ["book", "account_id"], "left")
             .withColumn("balance", F.coalesce("f_balance", F.lit(0)).cast("decimal(29,2)"))
             .join(catalogue, "product_code", "left"))
-    totals = rows.groupBy("customer_id").agg(F.sum("balance").alias("customer_total"))
+    totals = rows.groupBy("customer_id").agg(F.sum("balance").alias("customer_total")).checkpoint()
     return rows.join(totals, "customer_id").select(
         "customer_id", "book", "account_id", "product_code", "product_group", "open_date",
         "close_date", "maturity_date", "balance",

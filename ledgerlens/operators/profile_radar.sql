@@ -1,6 +1,5 @@
 -- Five radar axes per customer, min-max scaled over the portfolio.
-WITH segments AS (__SEGMENTS__),
-long AS (
+WITH long AS (
     SELECT customer_id, 'deposits' AS axis, CAST(current_deposit_balance AS DOUBLE) AS raw_value FROM segments
     UNION ALL SELECT customer_id, 'loans', CAST(current_loan_balance AS DOUBLE) FROM segments
     UNION ALL SELECT customer_id, 'products', CAST(num_products AS DOUBLE) FROM segments

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.frames import bounded_broadcast
 from ledgerlens.operators.snapshots import book_accounts, book_snapshots
 from ledgerlens.sources.tables import PortfolioTables
 
@@ -47,9 +46,9 @@ def customer_checks(customers: DataFrame) -> DataFrame:
 
 
 def account_checks(table: str, accounts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    known_customers = customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(1))
-    known_products = bounded_broadcast(
-        products.select("product_code").distinct().withColumn("_known_product", F.lit(1)))
+    # Stored, so that the join shuffles both sides anew and Spark can split a hot customer.
+    known_customers = customers.select("customer_id").distinct().withColumn("_known_customer", F.lit(1)).checkpoint()
+    known_products = products.select("product_code").distinct().withColumn("_known_product", F.lit(1))
     rows = accounts.groupBy(*accounts.columns).agg(F.count(F.lit(1)).alias("n"))
     flagged = (rows.join(known_customers, "customer_id", "left")
                .join(known_products, "product_code", "left"))
@@ -122,6 +121,7 @@ def enforce_quality_gate(report: DataFrame, target: str | None = None,
         from ledgerlens.sources.sinks import write_date_partitions
         write_date_partitions(report.withColumn("run_date", F.lit(run_date).cast("date")),
                               target, "run_date")
+        report = report.sparkSession.read.schema(report.schema).parquet(f"{target}/run_date={run_date}")
     bad = (report.filter((F.col("table_name") == "customers") & (F.col("violations") > 0))
            .collect())
     if bad:
@@ -177,8 +177,8 @@ def snapshot_gaps(tables: PortfolioTables) -> DataFrame:
     with the reported keys.
     """
     snapshots = book_snapshots(tables)
-    dates = bounded_broadcast(snapshots.groupBy("book").agg(
-        F.collect_set("snapshot_date").alias("dates")), max_rows=10)
+    dates = snapshots.groupBy("book").agg(
+        F.collect_set("snapshot_date").alias("dates"))
     accounts = book_accounts(tables).filter(
         F.col("account_id").isNotNull() & F.col("open_date").isNotNull())
     expected = (accounts.join(dates, "book")
@@ -232,7 +232,7 @@ def monthly_active_customers_approx(tables: PortfolioTables, rsd: float = 0.01,
     approx = rows.groupBy("book", "snapshot_date").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers_approx")).cache()
     small = approx.filter(F.col("customers_approx") < exact_below).select("book", "snapshot_date")
-    exact = (rows.join(bounded_broadcast(small), ["book", "snapshot_date"], "left_semi")
+    exact = (rows.join(small, ["book", "snapshot_date"], "left_semi")
              .groupBy("book", "snapshot_date").agg(F.countDistinct("customer_id").alias("exact")))
     return (approx.join(exact, ["book", "snapshot_date"], "left")
             .select("book", "snapshot_date",

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.functions import labels as L
-from ledgerlens.functions.frames import bounded_broadcast
 from ledgerlens.functions.stats import boxplot
 from ledgerlens.operators.features import as_of_facts
 from ledgerlens.operators.segments import final_label_expr
@@ -93,10 +92,13 @@ def debt_group_trend(tables: PortfolioTables) -> DataFrame:
 def _rate_column(rates: dict[int, float]):
     if not rates:
         return F.lit(None).cast("double"), F.lit(None).cast("decimal(10,4)")
+    exact = {group: Decimal(str(rate)) for group, rate in rates.items()}
+    scale = max(2, *(-rate.normalize().as_tuple().exponent for rate in exact.values()))
+    kind = f"decimal({scale + max(len(str(int(rate))) for rate in exact.values())},{scale})"
     pairs_d, pairs_x = [], []
     for group, rate in sorted(rates.items()):
         pairs_d += [F.lit(group), F.lit(float(rate))]
-        pairs_x += [F.lit(group), F.lit(Decimal(str(rate))).cast("decimal(10,4)")]
+        pairs_x += [F.lit(group), F.lit(exact[group]).cast(kind)]
     return (F.element_at(F.create_map(*pairs_d), F.col("debt_group")),
             F.element_at(F.create_map(*pairs_x), F.col("debt_group")))
 
@@ -150,7 +152,7 @@ def debt_group_transitions(tables: PortfolioTables) -> DataFrame:
     """Loan accounts and balances moving between debt groups from one month end to the next."""
     current = current_loan_rows(tables).select(
         "account_id", "snapshot_date", F.coalesce("debt_group", F.lit(0)).alias("grp"), "balance")
-    steps = bounded_broadcast(_previous_dates(current))
+    steps = _previous_dates(tables.loan_snapshots)
     now = current.join(steps, "snapshot_date")
     before = current.select("account_id", F.col("snapshot_date").alias("previous_date"),
                             F.col("grp").alias("from_group"))
@@ -166,7 +168,8 @@ def npl_provision_forecast(tables: PortfolioTables, months: int = 12,
 
     A roll-rate (Markov chain) model: the probability of moving from group i to group j in
     one month is the share of accounts in i that were in j a month later, pooled over the
-    whole history; accounts that stop reporting are treated as repaid. The latest month
+    whole history; accounts that stop reporting are repaid and leave the book. A group that no
+    earlier month end had keeps its exposure. The latest month
     end's exposure per group is rolled forward one month at a time. Every step is a join of
     the (at most 6-row) exposure vector with the (at most 36-row) transition table, and
     each step's vector is checkpointed so later steps do not recompute the chain.
@@ -174,7 +177,7 @@ def npl_provision_forecast(tables: PortfolioTables, months: int = 12,
     rates = DEFAULT_CONFIG.provision_rates if rates is None else rates
     current = current_loan_rows(tables).select(
         "account_id", "snapshot_date", F.coalesce("debt_group", F.lit(0)).alias("grp"), "balance")
-    steps = _previous_dates(current)
+    steps = _previous_dates(tables.loan_snapshots)
     now = current.join(F.broadcast(steps), "snapshot_date").select(
         "account_id", "previous_date", F.col("grp").alias("to_group"))
     before = current.join(F.broadcast(steps.select(F.col("previous_date").alias("snapshot_date"))
@@ -182,9 +185,8 @@ def npl_provision_forecast(tables: PortfolioTables, months: int = 12,
         "account_id", F.col("snapshot_date").alias("previous_date"), F.col("grp").alias("from_group"))
     pairs = before.join(now, ["account_id", "previous_date"], "left")
     counts = pairs.groupBy("from_group", "to_group").agg(F.count(F.lit(1)).alias("n"))
-    matrix = (counts.filter(F.col("to_group").isNotNull())
-              .withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("from_group")))
-              .select("from_group", "to_group", "p").cache())
+    matrix = (counts.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("from_group")))
+              .select("from_group", "to_group", "p").checkpoint())
     latest = current.agg(F.max("snapshot_date")).first()[0]
     vector = (current.filter(F.col("snapshot_date") == date_literal(latest))
               .groupBy(F.col("grp").alias("debt_group"))
@@ -192,9 +194,13 @@ def npl_provision_forecast(tables: PortfolioTables, months: int = 12,
     rate, _ = _rate_column(rates)
     horizons = []
     for month in range(1, months + 1):
-        vector = (vector.join(F.broadcast(matrix), vector["debt_group"] == matrix["from_group"])
-                  .groupBy(F.col("to_group").alias("debt_group"))
-                  .agg(F.sum(F.col("exposure") * F.col("p")).alias("exposure"))
+        # Leavers have no next group; a group without history stays as it is.
+        seen = F.col("from_group").isNotNull()
+        vector = (vector.join(F.broadcast(matrix), vector["debt_group"] == matrix["from_group"], "left")
+                  .select(F.when(seen, F.col("to_group")).otherwise(F.col("debt_group")).alias("debt_group"),
+                          (F.col("exposure") * F.when(seen, F.col("p")).otherwise(1.0)).alias("exposure"))
+                  .filter(F.col("debt_group").isNotNull())
+                  .groupBy("debt_group").agg(F.sum("exposure").alias("exposure"))
                   .checkpoint(eager=True))
         horizons.append(vector.withColumn("months_ahead", F.lit(month)))
     out = horizons[0]
@@ -240,7 +246,7 @@ def collateral_review_list(tables: PortfolioTables, segments: DataFrame, as_of:
              .groupBy("customer_id", "account_id").agg(F.max("product_code").alias("product_code")))
     facts = (as_of_facts(book_snapshots(tables).filter(F.col("book") == "loan"), as_of)
              .select("account_id", "f_balance"))
-    catalogue = bounded_broadcast(tables.products.select("product_code", "product_group"))
+    catalogue = tables.products.select("product_code", "product_group")
     return (loans.join(facts, "account_id", "left").join(catalogue, "product_code", "left")
             .select("customer_id", "account_id", "product_code", "product_group",
                     F.coalesce("f_balance", F.lit(0)).cast("decimal(29,2)").alias("balance")))

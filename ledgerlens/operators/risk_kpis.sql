@@ -1,5 +1,4 @@
 -- At-risk, provision and collateral headline figures.
-WITH segments AS (__SEGMENTS__)
 SELECT count(CASE WHEN final_segmentation_priority BETWEEN 1 AND 5 THEN 1 END) AS at_risk_customers,
        CAST(coalesce(sum(CASE WHEN final_segmentation_priority BETWEEN 1 AND 5 THEN current_loan_balance END), 0)
             AS DECIMAL(38,2)) AS at_risk_loan_balance,

@@ -1,5 +1,4 @@
 -- Each relationship manager's customers, balances and care-action counts.
-WITH segments AS (__SEGMENTS__)
 SELECT c.relationship_manager, count(*) AS customers,
        CAST(coalesce(sum(s.current_deposit_balance), 0) AS DECIMAL(38,2)) AS deposit_balance,
        CAST(coalesce(sum(s.current_loan_balance), 0) AS DECIMAL(38,2)) AS loan_balance,

@@ -1,6 +1,5 @@
 -- Customer counts and shares for every label of the seven classification columns.
-WITH segments AS (__SEGMENTS__),
-long AS (
+WITH long AS (
     SELECT 'value_segment' AS dimension, value_segment AS label FROM segments
     UNION ALL SELECT 'relationship_segment', relationship_segment FROM segments
     UNION ALL SELECT 'product_segment', product_segment FROM segments

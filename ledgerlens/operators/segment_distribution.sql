@@ -1,6 +1,5 @@
 -- Customers, share and balances for all twenty final segments.
-WITH segments AS (__SEGMENTS__),
-pr AS (SELECT CAST(range + 1 AS INTEGER) AS priority FROM range(20)),
+WITH pr AS (SELECT CAST(range + 1 AS INTEGER) AS priority FROM range(20)),
 agg AS (SELECT final_segmentation_priority AS priority, count(*) AS n,
                sum(current_deposit_balance) AS d, sum(current_loan_balance) AS l
         FROM segments GROUP BY 1)

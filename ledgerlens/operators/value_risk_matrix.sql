@@ -1,6 +1,5 @@
 -- Customers and balances for all six value-flag and risk-flag pairs.
-WITH segments AS (__SEGMENTS__),
-grid AS (SELECT v AS value_flag, r AS risk_flag
+WITH grid AS (SELECT v AS value_flag, r AS risk_flag
          FROM (VALUES ('High Value Identified'), ('Low Value Identified')) a(v),
               (VALUES ('High Risk Identified'), ('Low Risk Identified'), ('No Risk Score')) b(r)),
 agg AS (SELECT value_flag, risk_flag, count(*) AS n, sum(current_deposit_balance) AS d,

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.frames import bounded_broadcast, with_position
+from ledgerlens.functions.frames import with_position
 from ledgerlens.plans.segmentation import worklist_order
 from ledgerlens.sources.sinks import export_branch_worklists
 
 
 def branch_worklist(segments: DataFrame, branches: DataFrame) -> DataFrame:
     """Every customer once, with its branch, branch name and place in the branch's list."""
-    names = bounded_broadcast(branches.select(F.col("branch_code").alias("branch"), "branch_name"))
+    names = branches.select(F.col("branch_code").alias("branch"), "branch_name")
     rows = segments.select("branch", "customer_id", "relationship_manager",
                            "final_segmentation_priority", "final_segmentation",
                            "total_relationship_value", "risk_score")

@@ -16,12 +16,13 @@ appended to a load log, which is how a stopped run knows where to resume.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.snapshots import book_snapshots, current_versions
-from ledgerlens.sources.sinks import write_date_partitions
+from ledgerlens.sources.sinks import gathered_by, write_date_partitions
 from ledgerlens.sources.tables import PortfolioTables
 
 CURATED_SCHEMA = ("book string, account_id bigint, balance decimal(19,2), "
@@ -32,17 +33,19 @@ CURATED_COLUMNS = ("book", "account_id", "snapshot_date", "balance", "avg_balanc
 LOAD_LOG = "_merged_loads"
 
 
-def load_days(arrivals: DataFrame) -> list[dt.date]:
-    """Calendar days of ``loaded_at`` present in the arrivals, oldest first."""
-    return sorted(r[0] for r in arrivals.select(F.to_date("loaded_at")).distinct().collect())
+def load_days(arrivals: DataFrame) -> dict[dt.date, int]:
+    """Calendar days of ``loaded_at`` present in the arrivals, oldest first, with their rows."""
+    return dict(sorted(map(tuple, arrivals.groupBy(F.to_date("loaded_at")).count().collect())))
 
 
-def merged_load_days(spark: SparkSession, target: str) -> set[dt.date]:
+def merged_load_days(spark: SparkSession, target: str) -> dict[dt.date, int]:
+    """The days merged so far, with the rows that each had when it was last merged."""
     try:
-        return {r[0] for r in spark.read.schema("load_day date").parquet(f"{target}/{LOAD_LOG}").collect()}
+        log = spark.read.schema("load_day date, rows bigint, merge_no bigint").parquet(f"{target}/{LOAD_LOG}")
+        return dict(map(tuple, log.groupBy("load_day").agg(F.max_by("rows", "merge_no")).collect()))
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return set()
+            return {}
         raise
 
 
@@ -50,7 +53,7 @@ def read_curated(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(target).select(*CURATED_COLUMNS)
 
 
-def merge_loads(arrivals: DataFrame, target: str, days: list[dt.date]) -> None:
+def merge_loads(arrivals: DataFrame, target: str, days: dict[dt.date, int]) -> None:
     """Merge the arrivals loaded on ``days`` into the curated table in one step."""
     spark = arrivals.sparkSession
     batch = arrivals.filter(F.to_date("loaded_at").isin(*days)).select(*CURATED_COLUMNS)
@@ -59,22 +62,23 @@ def merge_loads(arrivals: DataFrame, target: str, days: list[dt.date]) -> None:
         existing = read_curated(spark, target).filter(F.col("snapshot_date").isin(*touched))
         batch = batch.unionByName(existing)
     merged = current_versions(batch).select(*CURATED_COLUMNS).checkpoint(eager=True)
-    write_date_partitions(merged, target, "snapshot_date")
-    (spark.createDataFrame([(d,) for d in days], "load_day date")
+    write_date_partitions(gathered_by(merged, "snapshot_date"), target, "snapshot_date")
+    merge_no = time.time_ns()
+    (spark.createDataFrame([(day, rows, merge_no) for day, rows in days.items()], "load_day date, rows bigint, merge_no bigint")
      .write.mode("append").parquet(f"{target}/{LOAD_LOG}"))
 
 
 def upsert_snapshots(tables: PortfolioTables, target: str, loads_per_step: int | None = None,
                      stop_after_steps: int | None = None) -> DataFrame:
-    """Merge every not-yet-merged load of both snapshot tables into ``target``, in load
-    order, ``loads_per_step`` load days per merge step (default: all pending loads in one
+    """Merge every load of both snapshot tables that is new, or has other rows than when it was
+    merged, into ``target``, in load order, ``loads_per_step`` load days per merge step (default: all pending loads in one
     step, the cheapest way to catch up). Returns the curated table."""
     arrivals = book_snapshots(tables)
     spark = arrivals.sparkSession
     done = merged_load_days(spark, target)
-    pending = [d for d in load_days(arrivals) if d not in done]
+    pending = [(day, rows) for day, rows in load_days(arrivals).items() if done.get(day) != rows]
     size = loads_per_step or max(len(pending), 1)
     steps = [pending[i:i + size] for i in range(0, len(pending), size)]
     for step in steps[:stop_after_steps] if stop_after_steps is not None else steps:
-        merge_loads(arrivals, target, step)
+        merge_loads(arrivals, target, dict(step))
     return read_curated(spark, target)

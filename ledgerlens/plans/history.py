@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.operators.segments import final_label_expr
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame_by_date
-from ledgerlens.sources.sinks import read_segments, write_date_partitions
+from ledgerlens.sources.sinks import gathered_by, read_segments, write_date_partitions
 from ledgerlens.sources.tables import PortfolioTables
 
 COMPLETION_LOG = "_completed_dates"
@@ -70,7 +70,7 @@ def backfill_segment_history(tables: PortfolioTables, target: str,
         todo = todo[:stop_after]
     for start in range(0, len(todo), max(dates_per_job, 1)):
         chunk = todo[start:start + max(dates_per_job, 1)]
-        write_date_partitions(segment_frame_by_date(tables, chunk, config).select(*SEGMENT_COLUMNS),
+        write_date_partitions(gathered_by(segment_frame_by_date(tables, chunk, config).select(*SEGMENT_COLUMNS), "as_of_date"),
                               target)
         _record_completed(spark, target, chunk)
         if on_date is not None:
@@ -145,5 +145,6 @@ def segment_change_feed(history: DataFrame) -> DataFrame:
 
 
 def publish_change_feed(changes: DataFrame, target: str, as_of: dt.date) -> None:
-    """Append (replace on rerun) the changes of ``as_of`` to the change table."""
-    write_date_partitions(changes.withColumn("as_of_date", F.lit(as_of).cast("date")), target)
+    """Write the changes of ``as_of`` as its partition of the change table. A rerun replaces
+    them, also by none."""
+    changes.write.mode("overwrite").parquet(f"{target}/as_of_date={as_of.isoformat()}")

@@ -75,7 +75,7 @@ def segment_customers(tables: PortfolioTables, as_of: dt.date | str | None = Non
     from ledgerlens.sources.sinks import publish_segments, read_segments
     publish_segments(result, publish_to)
     return read_segments(tables.customers.sparkSession, publish_to).filter(
-        F.col("as_of_date") == date_literal(resolved))
+        F.col("as_of_date").eqNullSafe(date_literal(resolved)))
 
 
 def customer_worklist(segments: DataFrame) -> DataFrame:

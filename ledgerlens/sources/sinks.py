@@ -32,15 +32,19 @@ SEGMENT_SCHEMA_DDL = (
 
 def write_date_partitions(df: DataFrame, target: str, partition_col: str = "as_of_date") -> None:
     """Write ``df`` into ``target`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df``. Rows are clustered by the partition column first so each
-    task writes few files."""
-    (df.repartition(partition_col)
-       .write.mode("overwrite")
+    partitions present in ``df``. All tasks write."""
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(target))
 
 
+def gathered_by(df: DataFrame, partition_col: str) -> DataFrame:
+    """``df`` with the rows of a partition in few tasks, so that many partitions don't make many
+    small files; Spark splits partitions beyond its advisory size over several tasks."""
+    return df.hint("rebalance", partition_col)
+
+
 def publish_segments(segments: DataFrame, target: str) -> None:
     """Publish one run's segments as its ``as_of_date`` partition of the table at ``target``.
 

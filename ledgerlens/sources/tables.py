@@ -62,8 +62,8 @@ class PortfolioTables:
 
 
 def _compatible(source: T.DataType, target: T.DataType, identifier: bool) -> bool:
-    if identifier and isinstance(source, T.StringType):
-        return True
+    if identifier and isinstance(target, T.StringType):
+        return isinstance(source, (T.StringType, *_INTEGRAL))
     if isinstance(target, _INTEGRAL):
         return isinstance(source, _INTEGRAL) and (
             _INTEGRAL_RANK[type(source)] <= _INTEGRAL_RANK[type(target)]
@@ -81,24 +81,26 @@ def _compatible(source: T.DataType, target: T.DataType, identifier: bool) -> boo
 
 
 def conform(df: DataFrame, name: str, column_map: Mapping[str, str] | None = None,
-            id_type: T.DataType = T.LongType()) -> DataFrame:
+            id_type: T.DataType | None = None) -> DataFrame:
     """Project ``df`` onto the declared schema of table ``name``.
 
-    ``column_map`` maps source column names to declared names. Identifier columns may be
-    integers or strings in the source and are cast to ``id_type``. A missing or mistyped
-    column raises :class:`SchemaMismatch`.
+    ``column_map`` maps source column names to declared names. Identifier columns
+    stay strings if they are strings in the source, so ``007`` and ``7`` remain two ids, and are
+    long integers otherwise; ``id_type`` sets one type for all tables, where integers may become
+    strings but not the reverse. A missing or mistyped column raises :class:`SchemaMismatch`.
     """
     schema = TABLE_SCHEMAS[name]
     renames = dict(column_map or {})
     source_types = {renames.get(f.name, f.name): (f.name, f.dataType) for f in df.schema.fields}
     columns, problems = [], []
     for field in schema.fields:
-        identifier = field.name in IDENTIFIER_COLUMNS
-        target = id_type if identifier else field.dataType
         if field.name not in source_types:
             problems.append(f"missing column {field.name}")
             continue
         source_name, source_type = source_types[field.name]
+        identifier = field.name in IDENTIFIER_COLUMNS
+        own_type = source_type if isinstance(source_type, T.StringType) else T.LongType()
+        target = (id_type or own_type) if identifier else field.dataType
         if not _compatible(source_type, target, identifier):
             problems.append(f"column {field.name} is {source_type.simpleString()}, "
                             f"expected {target.simpleString()}")
@@ -114,7 +116,7 @@ def conform(df: DataFrame, name: str, column_map: Mapping[str, str] | None = Non
 
 def read_table(spark: SparkSession, location: str, name: str,
                column_map: Mapping[str, str] | None = None,
-               id_type: T.DataType = T.LongType(), file_format: str = "parquet") -> DataFrame:
+               id_type: T.DataType | None = None, file_format: str = "parquet") -> DataFrame:
     """Read one table stored as ``<location>/<name>.<file_format>`` and conform it."""
     raw = spark.read.format(file_format).load(f"{location.rstrip('/')}/{name}.{file_format}")
     return conform(raw, name, column_map, id_type)
@@ -122,7 +124,7 @@ def read_table(spark: SparkSession, location: str, name: str,
 
 def load_tables(spark: SparkSession, location: str,
                 column_maps: Mapping[str, Mapping[str, str]] | None = None,
-                id_type: T.DataType = T.LongType(), file_format: str = "parquet") -> PortfolioTables:
+                id_type: T.DataType | None = None, file_format: str = "parquet") -> PortfolioTables:
     """The seven portfolio tables under ``location``, each read with its declared schema
     on first use."""
     maps = column_maps or {}
@@ -135,7 +137,7 @@ def load_tables(spark: SparkSession, location: str,
 
 def tables_from_frames(frames: Mapping[str, DataFrame],
                        column_maps: Mapping[str, Mapping[str, str]] | None = None,
-                       id_type: T.DataType = T.LongType()) -> PortfolioTables:
+                       id_type: T.DataType | None = None) -> PortfolioTables:
     """Conform DataFrames the caller already holds (for example catalog tables)."""
     maps = column_maps or {}
     return PortfolioTables(**{name: conform(frames[name], name, maps.get(name), id_type)

@@ -46,7 +46,8 @@ def snapshot_stream(spark: SparkSession, deposit_path: str | None, loan_path: st
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if path.endswith(".parquet"):
+        if [file.rpartition("/")[2] for file in spark.read.schema(schema).parquet(path).inputFiles()] == [
+                path.rstrip("/").rpartition("/")[2]]:
             folder, _, name = path.rstrip("/").rpartition("/")
             reader, path = reader.option("pathGlobFilter", name), folder
         frame = conform(reader.parquet(path), f"{book}_snapshots")
@@ -87,8 +88,10 @@ def run_snapshot_stream(spark: SparkSession, deposit_path: str | None, loan_path
         keys = updates.select("book", "snapshot_date", "account_id", "rows",
                               "current.loaded_at", "current.balance", "current.debt_group",
                               F.lit(batch_id).cast("bigint").alias("batch_id"))
-        keys.write.mode("overwrite").parquet(f"{state_dir}/keys/batch={batch_id}")
-        touched = keys.select("book", "snapshot_date", "account_id")
+        written = f"{state_dir}/keys/batch={batch_id}"
+        keys.write.mode("overwrite").parquet(written)
+        # Read back, so that the hooks don't load the streaming state again.
+        touched = spark.read.schema(KEY_LOG_SCHEMA).parquet(written).select("book", "snapshot_date", "account_id")
         for hook in hooks:
             hook(spark, state_dir, touched, batch_id)
 
@@ -235,27 +238,44 @@ def debt_group_alerts(keys: DataFrame, loan_owners: DataFrame) -> DataFrame:
         "customer_id")
 
 
+ALERT_SCHEMA = ("account_id bigint, first_npl_date date, debt_group int, balance decimal(19,2), "
+                "customer_id bigint, withdrawn boolean, batch_id bigint")
+ALERT_FIELDS = ("first_npl_date", "debt_group", "balance", "customer_id")
+
+
 def alert_hook(loan_owners: DataFrame) -> BatchHook:
-    """Write the alert state of the loan accounts a batch touched to the alert sink, one
-    folder per batch id. An account whose alert disappears (restated below group 3) gets a
-    withdrawal row."""
+    """Write new, changed and withdrawn alerts of the loan accounts that a batch touched to the
+    alert sink, one folder per batch id. An alert that stays as it was is not repeated; one that
+    disappears (restated below group 3) gets a withdrawal row."""
     def hook(spark: SparkSession, state_dir: str, touched: DataFrame, batch_id: int) -> None:
         accounts = touched.filter(F.col("book") == "loan").select("account_id").distinct()
         keys = read_key_log(spark, state_dir).join(accounts, "account_id", "left_semi")
-        alerts = debt_group_alerts(keys, loan_owners)
-        emitted = accounts.join(alerts, "account_id", "left").select(
-            "account_id", "first_npl_date", "debt_group", "balance", "customer_id",
-            F.col("first_npl_date").isNull().alias("withdrawn"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        emitted.write.mode("overwrite").parquet(f"{state_dir}/alerts/batch={batch_id}")
+        now = F.struct(*ALERT_FIELDS)
+        alerts = debt_group_alerts(keys, loan_owners).select("account_id", now.alias("now"))
+        before = _live_alerts(spark, state_dir, batch_id).select("account_id", now.alias("before"))
+        changed = accounts.join(alerts, "account_id", "left").join(before, "account_id", "left").filter(
+            ~F.col("now").eqNullSafe(F.col("before")))
+        changed.select("account_id", "now.*", F.col("now").isNull().alias("withdrawn"),
+                       F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").parquet(
+            f"{state_dir}/alerts/batch={batch_id}")
     return hook
 
 
-def read_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+def _live_alerts(spark: SparkSession, state_dir: str, before_batch: int) -> DataFrame:
+    """The alerts that stood before a batch; none before the first."""
+    try:
+        return read_alerts(spark, state_dir, before_batch)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return spark.createDataFrame([], ALERT_SCHEMA)
+        raise
+
+
+def read_alerts(spark: SparkSession, state_dir: str, before_batch: int | None = None) -> DataFrame:
     """The live alerts: each account's latest alert-sink entry, withdrawals removed."""
-    sink = spark.read.schema(
-        "account_id bigint, first_npl_date date, debt_group int, balance decimal(19,2), "
-        "customer_id bigint, withdrawn boolean, batch_id bigint").parquet(f"{state_dir}/alerts")
+    sink = spark.read.schema(ALERT_SCHEMA).parquet(f"{state_dir}/alerts")
+    if before_batch is not None:
+        sink = sink.filter(F.col("batch_id") < before_batch)
     latest = sink.groupBy("account_id").agg(F.max(F.struct(
         "batch_id", "withdrawn", "first_npl_date", "debt_group", "balance", "customer_id")).alias("a"))
     return latest.filter(~F.col("a.withdrawn")).select(

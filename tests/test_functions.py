@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.frames import bounded_broadcast, with_position
+from ledgerlens.functions.frames import with_position
 from ledgerlens.operators import quality, risk
 from ledgerlens.sources.tables import SchemaMismatch, conform
 
@@ -39,16 +39,6 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_bounded_broadcast_respects_limit(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(1000)
-        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(spark.range(10), max_rows=10), "id"))
-        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(spark.range(11), max_rows=10), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_conform_checks_names_and_types(spark):
     good = spark.createDataFrame([("7", "x", 1)], "id string, name string, g int")
     with pytest.raises(SchemaMismatch):
@@ -56,8 +46,8 @@ def test_conform_checks_names_and_types(spark):
     renamed = conform(spark.createDataFrame([("7", "p", "g", "LOAN")],
                                             "code string, product_name string, product_group string, book string"),
                       "products", {"code": "product_code"})
-    assert renamed.schema["product_code"].dataType == T.LongType()
-    assert renamed.first()["product_code"] == 7
+    assert renamed.schema["product_code"].dataType == T.StringType()
+    assert renamed.first()["product_code"] == "7"
     wrong = spark.createDataFrame([(1.5, "p", "g", "LOAN")],
                                   "product_code double, product_name string, product_group string, book string")
     with pytest.raises(SchemaMismatch):

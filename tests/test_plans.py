@@ -26,5 +26,5 @@ def test_flagship_plan(spark, tables_small):
     assert sum(f"EqualTo(snapshot_date,{as_of.isoformat()})" in line for line in pushed) == 2
     assert "EvalPython" not in plan
     scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)
-    assert len(scans) == 5
+    assert len(scans) == 6  # the product catalogue included
     assert "isFinalPlan=true" in plan and "codegen id" in plan

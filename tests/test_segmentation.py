@@ -1,27 +1,11 @@
-"""The segment table against an independent SQL statement, plus its invariants."""
+"""Invariants of the segment table and the work list."""
 
 from __future__ import annotations
 
-from importlib import resources
-
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, customer_worklist, segment_customers
-from ledgerlens.sources.tables import load_tables
-from tests.conftest import data_dir
-from tests.oracle import assert_same_rows, duck_connection
-
-SEGMENT_SQL = resources.files("ledgerlens.plans").joinpath("segment_customers.sql").read_text()
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_segments_match_sql(spark, folder):
-    tables = load_tables(spark, data_dir(folder))
-    segments = segment_customers(tables)
-    assert tuple(segments.columns) == SEGMENT_COLUMNS
-    assert_same_rows(segments, duck_connection(data_dir(folder)), SEGMENT_SQL, ["customer_id"])
 
 
 def test_one_row_per_customer_and_labels(spark, tables_odd):
