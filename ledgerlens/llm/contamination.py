@@ -75,11 +75,11 @@ def find_passages(documents: DataFrame, items: DataFrame) -> DataFrame:
     indexed = runs.join(rarest.where("rarest.count > 0"), "phrase").select(
         "*", "rarest.term", "rarest.offset").drop("rarest").checkpoint()
 
-    place, first = F.col("place"), F.greatest(F.col("place") - WINDOW + 1, F.lit(0))
+    place, first = F.col("place"), F.greatest(F.col("place") - WINDOW, F.lit(0))
     postings = texts.select("doc_id", "words", F.posexplode("words").alias("place", "word")).where(
         _may_be_in(indexed, F.col("word"))).select(
         "doc_id", "place", F.lower("word").alias("term"), (place - first).alias("before"),
-        F.split(_lower_ascii(F.array_join(F.slice("words", first + 1, place - first + WINDOW), " ")), " ").alias("around"))
+        F.split(_lower_ascii(F.array_join(F.slice("words", first + 1, place - first + WINDOW + 1), " ")), " ").alias("around"))
     aligned = F.array_join(F.slice("around", F.greatest(F.col("before") - F.col("offset"), F.lit(0)) + 1, F.col("length")), " ")
     exact = (F.col("before") >= F.col("offset")) & (aligned == F.col("phrase"))
     near = F.size(F.array_except("run", "around")) == 0
