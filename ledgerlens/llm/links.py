@@ -3,19 +3,18 @@
 ``linked_groups`` takes ``(key, id)`` rows, where similar items share a key, the items'
 contents, and a function that compares the contents of pairs. In large buckets most members confirm with one common member, so the
 pairs grow with the bucket and not with its square; those left apart are then compared with
-other members, a few at a time, as long as that joins groups.
+a few other members of each bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Members of a bucket that the others are compared with in one step.
-PICKED = 4
+#: Turns of picks, and members of a bucket that the others are compared with in each.
+TURNS, PICKED = 2, 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def linked_groups(keys: DataFrame, contents: DataFrame,
     ``(a, b, left, right)`` with both contents to the pairs ``(a, b)`` that are links. Pairs
     are tried in turns: each member of a bucket with the bucket's smallest id, then, where
     groups in a bucket still differ, each with a few members picked anew for each bucket and
-    turn, until a turn finds no new link. No pair is compared twice. Similar items share many
+    turn. No pair is compared twice. Similar items share many
     buckets, small ones among them, and a group has many ways to connect; a link is only missed
     if all of its buckets are large, no pick hits it and no other path joins its ends.
     """
@@ -81,16 +80,15 @@ def linked_groups(keys: DataFrame, contents: DataFrame,
 
     tried = _pairs(members).checkpoint()
     groups = connected_components(confirmed(tried))
-    for turn in count():
+    for turn in range(TURNS):
         pairs = _pairs(_few_others(turn, _across_groups(members, groups))).join(
             tried, ["a", "b"], "left_anti").checkpoint()
         if pairs.isEmpty():
             return groups
-        links = confirmed(pairs).checkpoint()
-        if links.isEmpty() and turn:
-            return groups
+        links = confirmed(pairs)
         tried = tried.union(pairs)
         groups = connected_components(links.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    return groups
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -114,4 +112,3 @@ def _few_others(turn: int, rows: DataFrame) -> DataFrame:
     picked = rows.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("picked"))
     across = F.filter("picked", lambda one: one["theirs"] != F.col("component"))
     return rows.join(picked, "key").select("id", F.explode(across["other"]).alias("other"))
-
