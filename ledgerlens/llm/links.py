@@ -1,20 +1,28 @@
 """Groups of similar items from bucket keys, without listing all pairs of a bucket.
 
 ``linked_groups`` takes ``(key, id)`` rows, where similar items share a key, the items'
-contents, and a function that compares the contents of pairs. In large buckets most members confirm with one common member, so the
-pairs grow with the bucket and not with its square; those left apart are then compared with
-a few other members of each bucket.
+contents, and a function that compares the contents of pairs. In large buckets most members
+confirm with one common member or a few picked ones, so the pairs grow with the bucket and not
+with its square. Items that this leaves apart are then searched exactly: ``rare_keys`` files
+them under their rarest features, of which two similar items always share one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.text_arrays import Texts, rarest, text_slices
+
 #: Turns of picks, and members of a bucket that the others are compared with in each.
 TURNS, PICKED = 2, 4
+#: Counters of the feature table, and texts that it is counted on. They set how well rare
+#: features are told from common ones, and so the speed, but not which pairs are found.
+COUNTERS, COUNTED_TEXTS = 1 << 20, 20_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,18 +63,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
-def linked_groups(keys: DataFrame, contents: DataFrame,
-                  similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def feature_counts(contents: DataFrame, features: Callable[[Texts], np.ndarray]) -> np.ndarray:
+    """How often features fall on each counter, from a share of the texts in the only column."""
+    share = max(1, contents.count() // COUNTED_TEXTS)
+    column = contents.columns[0]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for _, _, texts in text_slices(batch.column(0)):
+                total += np.bincount((features(texts) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "n": total[places]})
+
+    rows = contents.where(F.pmod(F.xxhash64(column), F.lit(share)) == 0).mapInArrow(
+        count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.int32)
+    counts[rows["place"].to_numpy()] = np.minimum(rows["n"].to_numpy(), np.iinfo(np.int32).max)
+    return counts
+
+
+def rare_keys(contents: DataFrame, features: Callable[[Texts], tuple[np.ndarray, np.ndarray]],
+              needed: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``(key, id, size, rank)``: the rarest features of each of ``contents`` ``(id, content)``,
+    ranked from 0. ``needed`` says, for numbers of features, how many an item needs to share one
+    with every similar item."""
+    counts = feature_counts(contents.select("content"), lambda texts: features(texts)[0])
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, texts in text_slices(batch.column(1)):
+                hashes, owner, rank, sizes = rarest(*features(texts), counts, needed)
+                yield pa.record_batch({
+                    "key": hashes.view(np.int64), "id": batch.column(0).slice(row, end - row).take(pa.array(owner)),
+                    "size": sizes[owner], "rank": rank})
+
+    return contents.select("id", "content").mapInArrow(keys, "key long, id long, size long, rank long")
+
+
+def linked_groups(keys: DataFrame, contents: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                  rare: Callable[[DataFrame], DataFrame], least_common: Callable[[Column, Column], Column]) -> DataFrame:
     """``(id, component)`` of the items that have a confirmed link; others are absent.
 
     ``keys``: ``(key, id)``. ``contents``: ``(id, content)``, where rows with the same id
     have the same content. ``similar``: from candidates
-    ``(a, b, left, right)`` with both contents to the pairs ``(a, b)`` that are links. Pairs
-    are tried in turns: each member of a bucket with the bucket's smallest id, then, where
+    ``(a, b, left, right)`` with both contents to the pairs ``(a, b)`` that are links.
+    ``rare``: the ``rare_keys`` of some contents. ``least_common``: how many features
+    two similar items of given sizes, the smaller first, share at least.
+
+    Pairs are tried in turns: each member of a bucket with the bucket's smallest id, then, where
     groups in a bucket still differ, each with a few members picked anew for each bucket and
-    turn. No pair is compared twice. Similar items share many
-    buckets, small ones among them, and a group has many ways to connect; a link is only missed
-    if all of its buckets are large, no pick hits it and no other path joins its ends.
+    turn. Last come all pairs across groups that share a rare feature, among the items whose
+    buckets still hold several groups. So every link between items that share a bucket is
+    found, or its ends are joined by others. No pair is compared twice.
     """
     shared = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other != last")
     members = keys.join(shared.select("key", "other"), "key").checkpoint()
@@ -80,11 +129,16 @@ def linked_groups(keys: DataFrame, contents: DataFrame,
 
     tried = _pairs(members).checkpoint()
     groups = connected_components(confirmed(tried))
-    for turn in range(TURNS):
-        pairs = _pairs(_few_others(turn, _across_groups(members, groups))).join(
-            tried, ["a", "b"], "left_anti").checkpoint()
+    for turn in range(TURNS + 1):
+        apart = _across_groups(members, groups)
+        if turn < TURNS:
+            found = _few_others(turn, apart)
+        else:
+            items = apart.select("id", "component").distinct().checkpoint()
+            found = _all_others(rare(contents.join(items, "id", "left_semi")).join(items, "id"), least_common)
+        pairs = _pairs(found).join(tried, ["a", "b"], "left_anti").checkpoint()
         if pairs.isEmpty():
-            return groups
+            continue
         links = confirmed(pairs)
         tried = tried.union(pairs)
         groups = connected_components(links.union(groups.select(F.col("id").alias("a"), F.col("component").alias("b"))))
@@ -112,3 +166,16 @@ def _few_others(turn: int, rows: DataFrame) -> DataFrame:
     picked = rows.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("picked"))
     across = F.filter("picked", lambda one: one["theirs"] != F.col("component"))
     return rows.join(picked, "key").select("id", F.explode(across["other"]).alias("other"))
+
+
+def _all_others(rows: DataFrame, least_common: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each item with all larger ones of other groups that share a key and may be similar. The
+    rarest feature that two items share has all other shared ones after it on both sides, so a
+    pair only counts at keys that leave enough features."""
+    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    rows = rows.join(mixed.select("key"), "key").withColumn("left", F.col("size") - F.col("rank")).checkpoint()
+    larger = rows.select("key", F.col("id").alias("other"), F.col("size").alias("most"),
+                         F.col("left").alias("other_left"), F.col("component").alias("theirs"))
+    return rows.join(larger, "key").where(
+        (F.col("component") != F.col("theirs")) & (F.struct("size", "id") < F.struct("most", "other"))
+        & (F.least("left", "other_left") >= least_common(F.col("size"), F.col("most")))).select("id", "other")

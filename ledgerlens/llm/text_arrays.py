@@ -7,7 +7,7 @@ slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,3 +147,20 @@ def shingle_hashes(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray,
         part = padded[first + step] * np.uint64(factor)
         hashes += part if length.min(initial=size) == size else np.where(step < length, part, np.uint64(0))
     return mix(hashes + length.astype(np.uint64)), offsets
+
+
+def rarest(hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray,
+           most: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each text that are rarest by ``counts`` (a table that hashes index by
+    their remainder), as many as ``most`` says for the texts' numbers of distinct features:
+    hashes, text, rank in the text and those numbers. All texts order features alike."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    order = np.lexsort((hashes, counts[hashes % np.uint64(len(counts))], owner))
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    hashes, owner = hashes[new], owner[new]
+    sizes = np.bincount(owner, minlength=len(offsets) - 1)
+    rank = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    kept = rank < most(sizes)[owner]
+    return hashes[kept], owner[kept], rank[kept], sizes

@@ -60,6 +60,14 @@ def test_near_duplicates_match_brute_force(similar):
         (i, len(sets[i]), component[i], component[i] == i) for i in range(len(texts))]
 
 
+def test_near_duplicates_among_many_texts_on_one_template(spark):
+    template, pairs = _prose(20, 164), 400
+    texts = [" ".join([*template, *(f"both{i // 2}x{k}" for k in range(16)), *(f"own{i}x{k}" for k in range(24))])
+             for i in range(2 * pairs)]
+    rows = near_duplicates.near_duplicates(_documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(2 * pairs)}
+
+
 def test_operators_on_empty_tables(spark):
     empty = spark.createDataFrame([], TEXTS)
     items = spark.createDataFrame([], "item_id bigint, text string")
