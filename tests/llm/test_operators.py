@@ -90,6 +90,18 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert rows[2].text == f"\n{' '.join(_prose(6, 20))}"
 
 
+def test_lines_with_a_fifth_of_the_words_changed_stay_once(spark):
+    texts, sizes = [], [5, 8, 10, 20, 30, 50] * 10
+    for i, size in enumerate(sizes):
+        words = _prose(100 + i, size)
+        changed = set(random.Random(i).sample(range(size), size // 5))
+        texts += [" ".join(words), " ".join(f"new{i}" if k in changed else word for k, word in enumerate(words))]
+    long = [f"{word}abcdef" for word in _prose(30, 40)]  # with invented typing errors below
+    texts += [" ".join(long), " ".join(word.replace("abc", "acb") if k % 4 == 0 else word for k, word in enumerate(long))]
+    rows = line_dedup.repeated_lines(_documents(spark, texts)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(1, len(texts), 2))
+
+
 def test_shards_are_even_and_complete(spark):
     texts = [*ODD, *(" ".join(_prose(i, 5 + i % 40)) for i in range(300)), *["copy of a text"] * 300]
     rows = sharding.shard_by_bytes(_documents(spark, texts), 4).collect()
