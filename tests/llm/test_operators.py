@@ -86,7 +86,7 @@ def test_repeated_and_similar_lines_stay_once(spark):
     texts = [f"{line}\nShort line.", f"{other}\n{line.upper()}!\nShort line.", f"{edited}\n\n{' '.join(_prose(6, 20))}", None, ""]
     rows = {r.doc_id: r for r in line_dedup.deduplicate_lines(_documents(spark, texts)).collect()}
     assert rows[0].text == texts[0] and rows[3].text is None and rows[4].text == ""
-    assert rows[1].text == f"{other}\nShort line." and rows[1].lines_removed == 1
+    assert rows[1].text == other and rows[1].lines_removed == 2
     assert rows[2].text == f"\n{' '.join(_prose(6, 20))}"
 
 
@@ -102,6 +102,12 @@ def test_lines_with_a_fifth_of_the_words_changed_stay_once(spark):
     assert sorted(r.doc_id for r in rows) == list(range(1, len(texts), 2))
 
 
+def test_short_lines_and_lines_without_spaces_stay_once(spark):
+    texts = ["Read more\n今天天气很好我们去公园散步", "read more!\n今天天气很好我们去公园跑步\nPage 7", "Page 8\n***", "明天下雨所以大家都留在家里\n***"]
+    rows = line_dedup.repeated_lines(_documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line_no) for r in rows) == [(1, 0), (1, 1)]
+
+
 def test_shards_are_even_and_complete(spark):
     texts = [*ODD, *(" ".join(_prose(i, 5 + i % 40)) for i in range(300)), *["copy of a text"] * 300]
     rows = sharding.shard_by_bytes(_documents(spark, texts), 4).collect()
