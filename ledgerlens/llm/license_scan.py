@@ -1,6 +1,6 @@
 """Licence notices in texts: a trained classifier of paragraphs, confirmed by templates.
 
-A paragraph (a line of a text) is scored by a softmax regression over hashed runs of one to
+A paragraph (a line of a text, or up to 8 consecutive lines over which a notice is wrapped) is scored by a softmax regression over hashed runs of one to
 three words. It is trained in numpy on notices of known licence families, shortened at random, against paragraphs of the corpus. Its probabilities are calibrated on examples that
 training left out. A prediction counts if the paragraph also shares enough word pairs with a
 template of the family; a likely notice that no template confirms is reported as ``unknown``.
@@ -9,7 +9,7 @@ template of the family; a likely notice that no template confirms is reported as
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_arrays import LOWER, hash_ranges, mix, runs, text_slices
+from ledgerlens.llm.text_arrays import LOWER, Texts, hash_ranges, mix, runs, text_slices
 
 #: Short notices as licensors recommend or commonly use them, by family.
 NOTICES = {
@@ -40,6 +40,8 @@ NONE, UNKNOWN = "", "unknown"
 #: notice must have.
 SAMPLE_PARAGRAPHS, LEAST_COMMON = 4_000, 0.6
 FEATURES, EPOCHS = 1 << 16, 12
+#: Lines over which a notice may be wrapped.
+MOST_LINES = 8
 
 _BREAK = LOWER.copy()
 _BREAK[[byte for byte in range(128) if not chr(byte).isalnum()]] = 0
@@ -139,6 +141,36 @@ def _common(own: set[tuple[str, str]], family: str) -> float:
     return max(len(own & template) / len(template) for template in _TEMPLATES[family])
 
 
+def _template_features() -> tuple[np.ndarray, np.ndarray]:
+    """Which hashed word pairs each template has, and how many a notice needs."""
+    notices = [notice for own in NOTICES.values() for notice in own]
+    table = np.zeros((len(notices), FEATURES), dtype=bool)
+    for row, notice in zip(table, notices, strict=True):
+        data = np.frombuffer(notice.encode(), dtype=np.uint8)
+        row[_features(data, np.array([0, len(data)]))[0][1]] = True
+    table[:, 0] = False
+    return table, np.array([LEAST_COMMON * len(_pairs(notice)) for notice in notices])
+
+
+_TEMPLATE_FEATURES, _NEEDED = _template_features()
+
+
+def _wrapped(texts: Texts, features: np.ndarray, first: np.ndarray, starts: np.ndarray,
+             ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last line of each run of lines that may hold a wrapped notice: the template's
+    word pairs within lines and one more for each line break are enough."""
+    if len(first) < 2:
+        return
+    own = np.searchsorted(texts.offsets, starts, side="right")
+    breaks = np.append(0, np.cumsum((starts[1:] != ends[:-1] + 1) | (own[1:] != own[:-1])))
+    hits = np.stack([np.add.reduceat(row[features[1]], first, dtype=np.int64) for row in _TEMPLATE_FEATURES], axis=1)
+    sums = np.concatenate([np.zeros((1, hits.shape[1]), np.int64), np.cumsum(hits, axis=0)])
+    for size in range(2, min(MOST_LINES, len(first)) + 1):
+        enough = (sums[size:] - sums[:-size] + size - 1 >= _NEEDED).any(axis=1)
+        for i in np.flatnonzero(enough & (breaks[size - 1:] == breaks[:len(breaks) - size + 1])):
+            yield int(i), int(i) + size - 1
+
+
 def train_notice_model(documents: DataFrame, text_column: str = "text") -> NoticeModel:
     """A model whose paragraphs without notices are one line of each of up to
     ``SAMPLE_PARAGRAPHS`` texts, chosen by a hash of the text."""
@@ -158,13 +190,35 @@ def _scanner(model: NoticeModel) -> Callable[[pa.Array], pa.Array]:
             found: list[list[dict]] = [[] for _ in range(len(texts))]
             features, first, starts, ends = _features(texts.data, texts.offsets)
             chances = model.probabilities(features, first) if len(first) else np.zeros((0, len(model.families)))
+            notices: dict[int, tuple[str, str, float]] = {}  # by first line
             for i in np.flatnonzero(chances[:, 0] < 0.5):
                 text = texts.data[starts[i]:ends[i]].tobytes().decode(errors="replace")
                 best = 1 + int(chances[i, 1:].argmax())
                 confirmed = _common(_pairs(text), model.families[best]) >= LEAST_COMMON
-                found[int(np.searchsorted(texts.offsets, starts[i], side="right")) - 1].append({
-                    "family": model.families[best] if confirmed else UNKNOWN, "paragraph": text,
-                    "probability": float(chances[i, best] if confirmed else 1 - chances[i, 0])})
+                notices[int(i)] = (model.families[best] if confirmed else UNKNOWN, text,
+                                    float(chances[i, best] if confirmed else 1 - chances[i, 0]))
+            taken = {i for i, notice in notices.items() if notice[0] != UNKNOWN}
+            wrapped = []
+            for i, last in _wrapped(texts, features, first, starts, ends):
+                if taken.isdisjoint(range(i, last + 1)):
+                    text = texts.data[starts[i]:ends[last]].tobytes().decode(errors="replace")
+                    pairs = _pairs(text)
+                    share, family = max((_common(pairs, family), family) for family in NOTICES)
+                    if share >= LEAST_COMMON:
+                        wrapped.append((-share, last - i, i, family, text))
+            for _, more, i, family, text in sorted(wrapped):
+                lines = range(i, i + more + 1)
+                if taken.isdisjoint(lines):
+                    data = np.frombuffer(text.replace("\n", " ").encode(), dtype=np.uint8)
+                    chance = model.probabilities(*_features(data, np.array([0, len(data)]))[:2])[0]
+                    if chance[0] < 0.5:
+                        taken.update(lines)
+                        for line in lines:
+                            notices.pop(line, None)
+                        notices[i] = (family, text, float(chance[model.families.index(family)]))
+            for i, (family, text, probability) in sorted(notices.items()):
+                found[int(np.searchsorted(texts.offsets, starts[i], side="right")) - 1].append(
+                    {"family": family, "paragraph": text, "probability": probability})
             rows += found
         return pa.array(rows, kind)
     return scan

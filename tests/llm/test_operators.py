@@ -170,6 +170,17 @@ def test_license_notices_are_named():
     assert [[notice["family"] for notice in notices] for notices in found] == [["mit"], [], [], ["cc-by-nc"]]
 
 
+def test_wrapped_license_notices_are_named():
+    model = license_scan.fit_notices([" ".join(_prose(i, 12)) for i in range(400)])
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation")
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:")
+    texts = [f"{' '.join(_prose(50, 9))}\n{gpl}\n\n{' '.join(_prose(51, 9))}", bsd, " ".join(_prose(52, 9)) + "\nThe end"]
+    found = license_scan._scanner(model)(pa.array(texts)).to_pylist()
+    assert [[(notice["family"], notice["paragraph"]) for notice in notices] for notices in found] == [[("gpl", gpl)], [("bsd", bsd)], []]
+
+
 def test_packed_pieces_hold_every_token(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*ODD, " ".join(_prose(8, 5000)), "It's <|endoftext|> here, isn't it? 12.5\x1c x"]
