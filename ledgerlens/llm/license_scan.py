@@ -155,18 +155,21 @@ def _template_features() -> tuple[np.ndarray, np.ndarray]:
 _TEMPLATE_FEATURES, _NEEDED = _template_features()
 
 
-def _wrapped(texts: Texts, features: np.ndarray, first: np.ndarray, starts: np.ndarray,
+def _wrapped(texts: Texts, first: np.ndarray, starts: np.ndarray,
              ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First and last line of each run of lines that may hold a wrapped notice: the template's
-    word pairs within lines and one more for each line break are enough."""
+    """First and last line of each run of lines that may hold a wrapped notice: enough of a
+    template's word pairs are in them, those across line breaks included."""
     if len(first) < 2:
         return
     own = np.searchsorted(texts.offsets, starts, side="right")
     breaks = np.append(0, np.cumsum((starts[1:] != ends[:-1] + 1) | (own[1:] != own[:-1])))
-    hits = np.stack([np.add.reduceat(row[features[1]], first, dtype=np.int64) for row in _TEMPLATE_FEATURES], axis=1)
+    joined = texts.data.copy()
+    joined[ends[:-1][breaks[1:] == breaks[:-1]]] = ord(" ")
+    pairs = _features(joined, texts.offsets)[0][1]
+    hits = np.stack([np.add.reduceat(row[pairs], first, dtype=np.int64) for row in _TEMPLATE_FEATURES], axis=1)
     sums = np.concatenate([np.zeros((1, hits.shape[1]), np.int64), np.cumsum(hits, axis=0)])
     for size in range(2, min(MOST_LINES, len(first)) + 1):
-        enough = (sums[size:] - sums[:-size] + size - 1 >= _NEEDED).any(axis=1)
+        enough = (sums[size:] - sums[:-size] >= _NEEDED).any(axis=1)
         for i in np.flatnonzero(enough & (breaks[size - 1:] == breaks[:len(breaks) - size + 1])):
             yield int(i), int(i) + size - 1
 
@@ -199,7 +202,7 @@ def _scanner(model: NoticeModel) -> Callable[[pa.Array], pa.Array]:
                                     float(chances[i, best] if confirmed else 1 - chances[i, 0]))
             taken = {i for i, notice in notices.items() if notice[0] != UNKNOWN}
             wrapped = []
-            for i, last in _wrapped(texts, features, first, starts, ends):
+            for i, last in _wrapped(texts, first, starts, ends):
                 if taken.isdisjoint(range(i, last + 1)):
                     text = texts.data[starts[i]:ends[last]].tobytes().decode(errors="replace")
                     pairs = _pairs(text)
