@@ -1,6 +1,5 @@
 -- One row per account of a known customer with its as-of balance and share.
-WITH run AS (SELECT min(d) AS as_of FROM (SELECT max(snapshot_date) AS d FROM deposit_snapshots
-             UNION ALL SELECT max(snapshot_date) AS d FROM loan_snapshots) x),
+WITH run AS (SELECT CAST($as_of AS DATE) AS as_of),
 acc AS (SELECT 'deposit' AS book, account_id, customer_id, product_code, open_date, close_date, maturity_date
         FROM deposit_accounts
         UNION ALL SELECT 'loan', account_id, customer_id, product_code, open_date, close_date, maturity_date

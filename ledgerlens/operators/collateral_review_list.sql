@@ -1,6 +1,5 @@
 -- Secured reporting loans of priority-3 customers with product group and as-of balance.
-WITH run AS (SELECT min(d) AS as_of FROM (SELECT max(snapshot_date) AS d FROM deposit_snapshots
-        UNION ALL SELECT max(snapshot_date) AS d FROM loan_snapshots) x),
+WITH run AS (SELECT CAST($as_of AS DATE) AS as_of),
 loans AS (
     SELECT a.customer_id, a.account_id, max(a.product_code) AS product_code
     FROM loan_accounts a

@@ -1,5 +1,5 @@
 -- Co-holding of every ordered product pair among known customers.
-WITH run AS (SELECT min(d) AS as_of FROM (SELECT max(snapshot_date) AS d FROM deposit_snapshots UNION ALL SELECT max(snapshot_date) AS d FROM loan_snapshots) x),
+WITH run AS (SELECT CAST($as_of AS DATE) AS as_of),
 holdings AS (
     SELECT customer_id, product_code FROM deposit_accounts
     WHERE product_code IS NOT NULL

@@ -168,11 +168,11 @@ def product_holdings_from(keys: DataFrame) -> DataFrame:
 def product_metrics_from(holdings: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer: distinct products and distinct non-null product groups. A code missing
     from the catalogue adds a product but no group."""
-    catalogue = products.select("product_code", "product_group")
-    return (holdings.join(catalogue, on="product_code", how="left")
+    return (with_product_groups(holdings, products)
             .groupBy(*_date_keys(holdings), "customer_id")
             .agg(F.count(F.lit(1)).alias("num_products"),
-                 F.countDistinct("product_group").alias("num_product_group")))
+                 F.size(F.array_distinct(F.flatten(F.collect_set("product_groups")))).cast("bigint")
+                 .alias("num_product_group")))
 
 
 def with_product_groups(accounts: DataFrame, products: DataFrame) -> DataFrame:

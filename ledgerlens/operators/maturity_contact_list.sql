@@ -1,5 +1,5 @@
 -- High-value customers' active accounts maturing within 90 days.
-WITH run AS (SELECT min(d) AS as_of FROM (SELECT max(snapshot_date) AS d FROM deposit_snapshots UNION ALL SELECT max(snapshot_date) AS d FROM loan_snapshots) x),
+WITH run AS (SELECT CAST($as_of AS DATE) AS as_of),
 acc AS (
     SELECT book, account_id, min(customer_id) AS customer_id, max(customer_id) AS max_customer,
            count(*) AS n, count(customer_id) AS owned,

@@ -1,6 +1,5 @@
 -- Exposure and provision per debt group at the as-of date, with the non-performing share.
-WITH run AS (SELECT min(d) AS as_of FROM (SELECT max(snapshot_date) AS d FROM deposit_snapshots
-             UNION ALL SELECT max(snapshot_date) AS d FROM loan_snapshots) x),
+WITH run AS (SELECT CAST($as_of AS DATE) AS as_of),
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id, snapshot_date ORDER BY loaded_at DESC, balance DESC NULLS LAST, avg_balance_quarter DESC NULLS LAST, avg_balance_year DESC NULLS LAST, debt_group DESC NULLS LAST) AS rn FROM loan_snapshots) x WHERE rn = 1),
 g AS (SELECT c.debt_group, count(*) AS accounts, CAST(sum(coalesce(c.balance, 0)) AS DECIMAL(29,2)) AS exposure
       FROM cur c, run WHERE c.snapshot_date = run.as_of GROUP BY c.debt_group),

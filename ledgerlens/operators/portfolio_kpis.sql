@@ -1,6 +1,5 @@
 -- Headline portfolio figures at the as-of date.
-WITH run AS (SELECT min(d) AS as_of FROM (SELECT max(snapshot_date) AS d FROM deposit_snapshots
-        UNION ALL SELECT max(snapshot_date) AS d FROM loan_snapshots) x)
+WITH run AS (SELECT CAST($as_of AS DATE) AS as_of)
 SELECT min(run.as_of) AS as_of_date, count(s.customer_id) AS customers,
        count(CASE WHEN s.num_active_accounts > 0 THEN 1 END) AS active_customers,
        CAST(coalesce(sum(s.current_deposit_balance), 0) AS DECIMAL(38,2)) AS deposit_balance,

@@ -44,10 +44,11 @@ def _sort_key(row, key_idx):
     return tuple((row[i] is None, row[i] if row[i] is not None else 0) for i in key_idx)
 
 
-def assert_same_rows(spark_df, con, sql: str, key: list[str]) -> None:
-    """The Spark frame and the SQL result hold the same rows, matched on ``key``."""
+def assert_same_rows(spark_df, con, sql: str, key: list[str], as_of: dt.date | None = None) -> None:
+    """The Spark frame and the SQL result hold the same rows, matched on ``key``. A statement that
+    holds ``$as_of`` is given the as-of date."""
     columns = spark_df.columns
-    duck = con.execute(sql)
+    duck = con.execute(sql, {"as_of": as_of} if "$as_of" in sql else {})
     duck_cols = [d[0] for d in duck.description]
     duck_rows = duck.fetchall()
     assert duck_cols == columns, (duck_cols, columns)

@@ -66,6 +66,27 @@ def test_features_of_repeated_and_closed_accounts(bank):
     assert row[2]["current_deposit_balance"] == 0 and row[2]["num_products"] == 0
 
 
+def test_run_date_follows_the_slower_book(spark):
+    days = {"deposit_snapshots": [_snapshot(1, DECEMBER, "1")], "loan_snapshots": [_snapshot(2, NOVEMBER, "1")]}
+    assert resolve_as_of(_tables(spark, **days)) == NOVEMBER
+    assert resolve_as_of(_tables(spark, deposit_snapshots=days["deposit_snapshots"])) == DECEMBER
+    assert resolve_as_of(_tables(spark)) is None
+
+
+def test_tenure_starts_with_the_first_account_or_payout(spark):
+    loan = {"customer_id": 1, "account_id": 5, "open_date": dt.date(2024, 12, 1)}
+    tables = _tables(
+        spark, deposit_accounts=[{"customer_id": 1, "account_id": 1, "open_date": dt.date(2025, 12, 21)}, {"customer_id": 2, "account_id": 2}],
+        loan_accounts=[loan | {"first_disbursement_date": dt.date(2025, 12, 11)}])
+    rows = features.tenure_metrics(tables, DECEMBER).collect()
+    assert [tuple(r) for r in rows] == [(1, dt.date(2025, 12, 11), 20)]  # the loan counts from its payout
+
+
+def test_products_and_groups_held(bank):
+    # Codes 10 (groups A and B) and 7000 (group A) report in December; 5501 does not.
+    assert [tuple(r) for r in features.product_metrics(bank, DECEMBER).collect()] == [(1, 2, 2)]
+
+
 def test_customers_without_any_snapshot_are_segmented(spark):
     empty = _tables(spark, customers=[_customer(1), _customer(2)])
     assert segment_customers(empty).count() == 2
