@@ -18,6 +18,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_arrays import text_slices
-from ledgerlens.llm.tokens import load_tokens, read_tokenizer, sections, sums_between
+from ledgerlens.llm.tokens import SectionTokens, load_tokens, read_tokenizer, sections, sums_between
 
 #: Bytes of text in a slice, and distinct sections that a worker remembers.
-SLICE_BYTES, KNOWN = 8 << 20, 400_000
+SLICE_BYTES, KNOWN = 4 << 20, 200_000
 
 SLICES = """slice long, doc_id array<long>, n_a array<int>, n_b array<int>, n_groups array<int>, n_links array<int>,
     groups array<string>, text_ends array<int>, section array<int>, times array<int>, link_ends array<int>, link array<int>,
@@ -70,27 +71,31 @@ class Known:
 
 
 class Aligner:
-    def __init__(self, files: list[tuple[str, bytes]]):
-        self.tokens = [load_tokens(path, content, plain=True) for path, content in files]
-        self.bytes = [tokens.token_bytes() for tokens in self.tokens]
+    """Aligns texts by two tokenizers. Workers keep it between tasks."""
+
+    def __init__(self, *files: tuple[str, bytes]):
+        self.tokens = [SectionTokens(load_tokens(path, content, plain=True)) for path, content in files]
+        self.bytes = [own.tokens.token_bytes() for own in self.tokens]
         self.lengths = [np.array([len(text) for text in own]) for own in self.bytes]
-        self.cut = all(tokens.splits_at_spaces for tokens in self.tokens)
+        self.cut = all(own.tokens.splits_at_spaces for own in self.tokens)
         self.known = Known()
 
     def _learn(self, texts: list[str]) -> None:
-        both = [tokens.encode(texts) for tokens in self.tokens]
-        equal = np.array([all(b"".join(map(own.__getitem__, ids)) == text.encode() for own, ids in zip(self.bytes, pair, strict=True))
-                          for text, *pair in zip(texts, *both, strict=True)], dtype=bool)
+        size, raw = len(texts), [text.encode() for text in texts]
+        equal, both = np.ones(size, dtype=bool), []
+        for own, names in zip(self.tokens, self.bytes, strict=True):
+            ids, counts = own.encode(texts)
+            both.append((ids, counts))
+            parts, ends = [names[i] for i in ids.tolist()], np.cumsum(counts).tolist()
+            equal &= np.fromiter((b"".join(parts[i:j]) == text for i, j, text in zip([0, *ends], ends, raw)), bool, size)
         flat, starts, ends = [], [], []
-        for ids, lengths in zip(both, self.lengths, strict=True):
-            ids = [own if kept else [] for own, kept in zip(ids, equal, strict=True)]
-            starts.append(np.cumsum([0, *map(len, ids)]))
-            flat.append(np.array([i for own in ids for i in own], dtype=np.int64))
-            total = np.cumsum(lengths[flat[-1]])
-            before = np.concatenate([[0], total])[starts[-1][:-1]]
-            ends.append(total - np.repeat(before, np.diff(starts[-1])))
+        for (ids, counts), lengths in zip(both, self.lengths, strict=True):
+            flat.append(ids[np.repeat(equal, counts)])
+            starts.append(np.concatenate([[0], np.cumsum(counts * equal)]))
+            total = np.concatenate([[0], np.cumsum(lengths[flat[-1]])])
+            ends.append(total[1:] - np.repeat(total[starts[-1][:-1]], counts * equal))
         text, a, b, cut = lockstep(ends[0], starts[0], ends[1], starts[1])
-        known, size = self.known, len(texts)
+        known = self.known
         known.place.update(zip(texts, range(len(known.groups), len(known.groups) + size), strict=True))
         figures = np.stack([equal, *map(np.diff, starts), np.bincount(text[cut], minlength=size), np.bincount(text, minlength=size)])
         known.figures = np.concatenate([known.figures, figures], axis=1)
@@ -110,14 +115,17 @@ class Aligner:
     def align(self, texts: pa.Array) -> Iterator[tuple[int, int, dict]]:
         """First and end row of each slice of texts, with its columns of ``SLICES`` but the ids.
         A text is aligned with a space before it."""
-        spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-        for row, end, part in text_slices(spaced, SLICE_BYTES):
+        for row, end, _ in text_slices(texts, SLICE_BYTES):
+            own = texts.slice(row, end - row)
+            spaced = pc.if_else(pc.equal(own, ""), "", pc.binary_join_element_wise(" ", own, ""))
+            _, _, part = next(text_slices(spaced, 1 << 62))
             found, offsets = sections(part, self.cut)
             coded = found.dictionary_encode()
             distinct = coded.dictionary.to_pylist()
             if len(self.known.groups) > KNOWN:
                 self.known = Known()
-            new = [text for text in distinct if text not in self.known.place]
+            # The sections that can be encoded as one text come first.
+            new = sorted((text for text in distinct if text not in self.known.place), key=lambda text: text[-1].isspace())
             if new:
                 self._learn(new)
             yield row, end, self._slice(np.array([self.known.place[text] for text in distinct], dtype=np.int64),
@@ -153,9 +161,14 @@ class Aligner:
                 "link_ends": ends, "link": link, "pair": pair, "texts": np.bincount(held, minlength=len(pair))}
 
 
+@lru_cache(maxsize=1)
+def _known_aligner(*files: tuple[str, bytes]) -> Aligner:
+    return Aligner(*files)
+
+
 def _aligner(files: list[tuple[str, bytes]], finish: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = Aligner(files), TaskContext.get().partitionId() << 32
+        aligner, number = _known_aligner(*files), TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, end, columns in aligner.align(batch.column(1).fill_null("")):
                 yield finish(batch.column(0).slice(row, end - row), columns, number)

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import workspace
 from ledgerlens.llm.text_arrays import text_slices
-from ledgerlens.llm.tokens import load_tokens, read_tokenizer, sections, sums_between
+from ledgerlens.llm.tokens import SectionTokens, load_tokens, read_tokenizer, sections, sums_between
 
 CACHE = "digest binary, tokenizer string, n_tokens long"
 #: Bytes of text that a worker encodes at once, and sections whose counts it remembers.
-SLICE_BYTES, KNOWN = 8 << 20, 1_000_000
+SLICE_BYTES, KNOWN = 4 << 20, 300_000
 
 
 def read_cache(spark: SparkSession, path: str, tokenizer: str) -> DataFrame:
@@ -39,31 +39,48 @@ def read_cache(spark: SparkSession, path: str, tokenizer: str) -> DataFrame:
     return stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
 
-def _counter(path: str, content: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+class Counter:
+    """Token counts of texts by one tokenizer. Workers keep it between tasks."""
+
+    def __init__(self, path: str, content: bytes):
+        self.tokens = load_tokens(path, content)
+        self.sections = SectionTokens(self.tokens)
+        self.known: dict[str, int] = {}
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        if self.tokens.prefix:
+            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(self.tokens.prefix, texts, ""))
+        whole = np.zeros(len(texts), dtype=bool)
+        for mark in self.tokens.whole:
+            whole |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
+        own = {row: len(self.tokens.encode([texts[row].as_py()])[0]) for row in np.flatnonzero(whole).tolist()}
+        _, _, part = next(text_slices(pc.if_else(pa.array(whole), "", texts), 1 << 62))
+        found, offsets = sections(part, self.tokens.splits_at_spaces)
+        coded = found.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > KNOWN:
+            self.known.clear()
+        # The sections that can be encoded as one text come first.
+        new = sorted((text for text in distinct if text not in self.known), key=lambda text: text[0] != " " or text[-1].isspace())
+        self.known.update(zip(new, self.sections.encode(new)[1].tolist(), strict=True))
+        sizes = np.fromiter((self.known[text] for text in distinct), np.int64, len(distinct))
+        counts = sums_between(sizes[coded.indices.to_numpy()], offsets)
+        counts[list(own)] = list(own.values())
+        return counts
+
+
+@lru_cache(maxsize=2)
+def _counter(path: str, content: bytes) -> Counter:
+    return Counter(path, content)
+
+
+def _count(path: str, content: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = load_tokens(path, content)
-        known: dict[str, int] = {}
+        counter = _counter(path, content)
         for batch in batches:
-            texts = batch.column(1)
-            if tokens.prefix:
-                texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(tokens.prefix, texts, ""))
-            whole = np.zeros(len(texts), dtype=bool)
-            for mark in tokens.whole:
-                whole |= pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
-            counts = np.zeros(len(texts), dtype=np.int64)
-            for row, end, part in text_slices(pc.if_else(pa.array(whole), "", texts), SLICE_BYTES):
-                found, offsets = sections(part, tokens.splits_at_spaces)
-                coded = found.dictionary_encode()
-                distinct = coded.dictionary.to_pylist()
-                if len(known) > KNOWN:
-                    known.clear()
-                new = [text for text in distinct if text not in known]
-                known.update(zip(new, map(len, tokens.encode(new)), strict=True))
-                sizes = np.fromiter((known[text] for text in distinct), np.int64, len(distinct))
-                counts[row:end] = sums_between(sizes[coded.indices.to_numpy()], offsets)
-            for row in np.flatnonzero(whole):
-                counts[row] = len(tokens.encode([texts[int(row)].as_py()])[0])
-            yield pa.record_batch({"digest": batch.column(0), "n_tokens": counts})
+            for row, end, _ in text_slices(batch.column(1), SLICE_BYTES):
+                part = batch.slice(row, end - row)
+                yield pa.record_batch({"digest": part.column(0), "n_tokens": counter.count(part.column(1))})
     return count
 
 
@@ -86,7 +103,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, cache: str, id_colum
     missing = digests.groupBy("digest").agg(F.min(key).alias("key")).join(
         read_cache(spark, cache, version), "digest", "left_anti")
     texts = rows.withColumn("key", key).join(missing.select("key"), "key", "left_semi").select("digest", "text")
-    counted = texts.mapInArrow(_counter(tokenizer_file, content), "digest binary, n_tokens long")
+    counted = texts.mapInArrow(_count(tokenizer_file, content), "digest binary, n_tokens long")
     counted.select("digest", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
     return digests.join(read_cache(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
 

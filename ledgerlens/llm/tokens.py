@@ -2,7 +2,8 @@
 
 A section starts at a space after a visible character, or at a text's start. The tokenizers that
 ``splits_at_spaces`` accepts always begin a token there and never look across, so the tokens of a
-text are those of its sections end to end, and each distinct section is encoded once.
+text are those of its sections end to end. Each distinct section is encoded once, many at a time
+as one text.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.text_arrays import Texts
 
 SPACE_PIECE = "▁"
+#: Sections that are encoded as one text.
+JOINED = 2000
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> bytes:
@@ -93,6 +96,40 @@ def load_tokens(path: str, content: bytes, plain: bool = False) -> JsonTokens |
     return PieceTokens(content) if path.endswith(".model") else JsonTokens(content, plain)
 
 
+class SectionTokens:
+    """Encodes the sections of texts, which begin with the tokenizer's ``prefix``."""
+
+    def __init__(self, tokens: JsonTokens | PieceTokens):
+        self.tokens = tokens
+        self.bytes = tokens.token_bytes() if tokens.splits_at_spaces else []
+        self.lengths = np.array([len(text) for text in self.bytes], dtype=np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids end to end, and the number of ids of each section."""
+        ids, counts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for i in range(0, len(texts), JOINED):
+            some = texts[i:i + JOINED]
+            found = self._joined(some) if self.bytes else None
+            if found is None:
+                own = self.tokens.encode(some)
+                found = np.array([x for part in own for x in part], dtype=np.int64), np.array([*map(len, own)], dtype=np.int64)
+            ids.append(found[0])
+            counts.append(found[1])
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of sections encoded as one text; nothing if one of them may depend on its neighbours."""
+        if not all(text[0] == " " and not text[-1].isspace() for text in texts):
+            return None
+        ids = self.tokens.encode(["".join(texts)])[0]
+        parts = [text.encode() for text in texts]
+        if b"".join(map(self.bytes.__getitem__, ids)) != b"".join(parts):
+            return None
+        found = np.array(ids, dtype=np.int64)
+        ends = np.searchsorted(np.cumsum(self.lengths[found]), np.cumsum([len(part) for part in parts])) + 1
+        return found, np.diff(ends, prepend=0)
+
+
 def sections(texts: Texts, cut: bool = True) -> tuple[pa.StringArray, np.ndarray]:
     """The sections of texts, end to end, and where each text's sections start (one entry more).
     An empty text has none. Without ``cut`` each text is one section."""
