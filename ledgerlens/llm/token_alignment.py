@@ -59,6 +59,11 @@ def lockstep(a_ends: np.ndarray, a_from: np.ndarray, b_ends: np.ndarray, b_from:
     return tuple(part[order] for part in links)
 
 
+def _joined(texts: pa.StringArray, offsets: np.ndarray, between: str) -> pa.StringArray:
+    """Each run of texts between neighbouring offsets as one text."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), between)
+
+
 @dataclass
 class Known:
     """What is known of the distinct sections, by number: whether both tokenizers keep the bytes,
@@ -105,12 +110,8 @@ class Aligner:
     @staticmethod
     def _written(text: np.ndarray, a_end: np.ndarray, b_end: np.ndarray, flat: list[np.ndarray], size: int) -> list[str]:
         """The groups of each section, as ``a1,a2|b1;a3|b2,b3``."""
-        names = [own.astype(str).tolist() for own in flat]
-        done, groups = [0, 0], [[] for _ in range(size)]
-        for own, *end in zip(text.tolist(), a_end.tolist(), b_end.tolist(), strict=True):
-            groups[own].append("|".join(",".join(name[i:j]) for name, i, j in zip(names, done, end, strict=True)))
-            done = end
-        return [";".join(own) for own in groups]
+        sides = [_joined(pa.array(ids).cast(pa.string()), np.concatenate([[0], end]), ",") for ids, end in zip(flat, (a_end, b_end), strict=True)]
+        return _joined(pc.binary_join_element_wise(*sides, "|"), np.searchsorted(text, np.arange(size + 1)), ";").to_pylist()
 
     def align(self, texts: pa.Array) -> Iterator[tuple[int, int, dict]]:
         """First and end row of each slice of texts, with its columns of ``SLICES`` but the ids.
@@ -137,9 +138,8 @@ class Aligner:
         count = np.diff(offsets)
         equal = (sums_between(figures[0][index], offsets) == count) & (count > 0)
         sums = [np.where(equal, sums_between(own[index], offsets), 0) for own in figures[1:]]
-        written = [known.groups[i] for i in place.tolist()]
-        groups = [";".join([written[i] for i in index[offsets[text]:offsets[text + 1]].tolist()]) if equal[text] else ""
-                  for text in range(size)]
+        written = pa.array([known.groups[i] for i in place.tolist()], pa.string()).take(pa.array(index))
+        groups = pc.if_else(pa.array(equal), _joined(written, offsets, ";"), "").to_pylist()
         # The sections of each text, once each.
         owner = np.repeat(np.arange(size), count)
         used = equal[owner]
