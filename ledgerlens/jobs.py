@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import workspace
-from ledgerlens.operators import care, cross_sell, features, portfolio, profile, quality, risk
+from ledgerlens.operators import care, cross_sell, features, portfolio, profile, quality, risk, withdrawals
 from ledgerlens.operators import snapshots as snap
-from ledgerlens.plans import branch_export, curation, history
+from ledgerlens.plans import branch_export, curation, history, month_end, star_schema
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, customer_worklist, segment_frame
 from ledgerlens.sources.sinks import (
     publish_segments, read_branch_export, read_report_base, read_segments, write_report_base)
@@ -165,6 +165,11 @@ def portfolio_kpis(spark, location):
     return portfolio.portfolio_kpis(segments, as_of)
 
 
+def portfolio_cube(spark, location, dimensions=("tier_name", "area", "product_group")):
+    tables, as_of = _run(spark, location)
+    return portfolio.portfolio_cube(tables, as_of, dimensions)
+
+
 def branch_rollup_kpis(spark, location):
     tables, as_of, segments = segment_base(spark, location)
     return portfolio.branch_rollup_kpis(segments, tables.branches)
@@ -174,6 +179,10 @@ def balance_trend(spark, location):
     return risk.balance_trend(load_tables(spark, location))
 
 
+def balance_bridge(spark, location, period: str = "quarter"):
+    return risk.balance_bridge(load_tables(spark, location), period)
+
+
 def product_activity_mix(spark, location):
     return portfolio.product_activity_mix(segment_base(spark, location)[2])
 
@@ -222,6 +231,10 @@ def debt_group_transitions(spark, location):
     return risk.debt_group_transitions(load_tables(spark, location))
 
 
+def loan_vintages(spark, location):
+    return risk.loan_vintages(load_tables(spark, location))
+
+
 def npl_provision_forecast(spark, location):
     return risk.npl_provision_forecast(load_tables(spark, location))
 
@@ -265,6 +278,10 @@ def balance_decline_ranking(spark, location, k: int = 20):
     return care.balance_decline_ranking(segment_base(spark, location)[2], k)
 
 
+def deposit_decline_risk(spark, location, cutoff: dt.date = dt.date(2025, 9, 30)):
+    return withdrawals.deposit_decline_risk(load_tables(spark, location), cutoff)
+
+
 def maturity_tracker(spark, location, horizon_days: int = 365):
     tables, as_of, segments = segment_base(spark, location)
     return care.maturity_tracker(tables, segments, as_of, horizon_days)
@@ -294,6 +311,13 @@ def cross_sell_white_space(spark, location):
     return cross_sell.cross_sell_white_space(_known_holdings(tables, as_of))
 
 
+def next_best_product(spark, location, k: int = 3):
+    """The best ``k`` offers for each customer."""
+    tables, as_of = _run(spark, location)
+    flags = segment_frame(tables, as_of).select("customer_id", "risk_flag")
+    return cross_sell.next_best_products(_known_holdings(tables, as_of), flags, tables.products, k)
+
+
 def product_holders(spark, location):
     tables, as_of = _run(spark, location)
     return cross_sell.product_holders(_known_holdings(tables, as_of), tables.products, tables.customers)
@@ -381,6 +405,20 @@ def segment_change_feed(spark, location):
     return changes
 
 
+def month_end_segmentation(spark, location):
+    """One month-end run, and the segments that it published."""
+    target = workspace(spark, "month-end")
+    as_of = month_end.month_end_segmentation(load_tables(spark, location), target)
+    return month_end.read_month_end(spark, target, month_end.SEGMENTS, as_of).select(
+        "as_of_date", "customer_id", "current_deposit_balance", "current_loan_balance", "worst_debt_group", "num_products",
+        "life_cycle_segment", "final_segmentation_priority", "final_segmentation")
+
+
+def report_star_schema(spark, location):
+    """The report's dimensions and facts; returns the facts."""
+    return star_schema.build_star_schema(load_tables(spark, location), workspace(spark, "star-schema"))
+
+
 def branch_worklist_export(spark, location):
     tables, as_of, segments = segment_base(spark, location)
     target = f"{workspace(spark, 'branch-worklists')}/as_of_date={as_of}"

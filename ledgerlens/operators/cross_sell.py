@@ -9,9 +9,10 @@ the pair step's work grows with the number of distinct baskets rather than with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.labels import HIGH_RISK
 
 
 def known_holdings(holdings: DataFrame, customers: DataFrame) -> DataFrame:
@@ -70,3 +71,26 @@ def product_holders(holdings: DataFrame, products: DataFrame, customers: DataFra
     return (per_product.join(catalogue, "product_code", "left")
             .select("product_code", "product_group", "product_name", "holders",
                     penetration.alias("penetration")))
+
+
+def next_best_products(holdings: DataFrame, risk_flags: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` products for each customer, by how often their holders also hold one of the
+    customer's products. ``because_of`` is the held product with the strongest tie. High-risk
+    customers are offered no loans.
+
+    ``holdings`` and ``risk_flags`` are of known customers. Offers are ranked once per basket of held
+    products and risk, of which there are far fewer than customers, and then joined to the customers.
+    """
+    baskets = holdings.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_code")).alias("basket"))
+    high_risk = F.coalesce(F.col("risk_flag") == HIGH_RISK, F.lit(False))
+    customers = baskets.join(risk_flags.select("customer_id", high_risk.alias("high_risk")), "customer_id")
+    ties = cross_sell_matrix(holdings).select(F.col("row_product").alias("held"), F.col("col_product").alias("product_code"), "share")
+    catalogue = products.groupBy("product_code").agg(F.max(F.col("book") == "LOAN").alias("is_loan"))
+    offers = (customers.select("basket", "high_risk").distinct().withColumn("held", F.explode("basket"))
+              .join(ties, "held").join(catalogue, "product_code")
+              .where(~F.array_contains("basket", F.col("product_code")) & ~(F.col("high_risk") & F.coalesce("is_loan", F.lit(False))))
+              .groupBy("basket", "high_risk", "product_code").agg(F.min(F.struct((-F.col("share")).alias("weakness"), "held")).alias("best"))
+              .select("basket", "high_risk", "product_code", F.col("best.held").alias("because_of"), (-F.col("best.weakness")).alias("strength")))
+    order = Window.partitionBy("basket", "high_risk").orderBy(F.desc("strength"), "product_code")
+    ranked = offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return customers.join(ranked, ["basket", "high_risk"]).select("customer_id", "rank", "product_code", "because_of", "strength")

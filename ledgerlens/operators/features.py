@@ -70,7 +70,7 @@ def _null_facts(df: DataFrame) -> DataFrame:
 
 
 def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date | None,
-                 config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+                 config: SegmentationConfig = DEFAULT_CONFIG, accounts_once: bool = False) -> DataFrame:
     """The account positions: one row per ``(customer_id, book, account_id)`` (and as-of
     date, for several dates) with its as-of facts; null account ids form one key per
     customer and book.
@@ -79,7 +79,8 @@ def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date |
     and all rows without an account id collapse before any shuffle. Only keys with an
     account id can pair with facts; keys without one are spread over the join's tasks by a
     salted key that matches nothing, so they never gather in a single null-key task. A key's balances are its account's
-    fact sums times its number of rows: every account row pairs with every fact row.
+    fact sums times its number of rows: every account row pairs with every fact row. With
+    ``accounts_once`` they count once, however often the account is listed.
     """
     a = _as_of_column(accounts, as_of)
     dates = _date_keys(accounts)
@@ -111,7 +112,7 @@ def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date |
         paired = keyed.join(fact_side, ["book", "_join_id", "_has_id", *dates], "left") \
             .drop("_join_id", "_has_id")
     reporting = F.col("f_rows").isNotNull()
-    n = F.col("rows")
+    n = F.lit(1) if accounts_once else F.col("rows")
     no_codes = F.array().cast(f"array<{accounts.schema['product_code'].dataType.simpleString()}>")
     return paired.select(
         *dates, "customer_id", "book", "account_id",
@@ -299,7 +300,7 @@ FEATURE_COLUMNS = (
 
 def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
                            config: SegmentationConfig = DEFAULT_CONFIG,
-                           dates: list[dt.date] | None = None) -> DataFrame:
+                           dates: list[dt.date] | None = None, accounts_once: bool = False) -> DataFrame:
     """Every ``customers`` row with all its customer columns and the feature columns.
 
     Customers without accounts get zero sums, counts and flags; their first relationship
@@ -319,7 +320,7 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
         facts = as_of_facts_by_date(book_snapshots(tables), dates)
     else:
         facts = as_of_facts(book_snapshots(tables), as_of)
-    keys = account_keys(accounts, facts, as_of, config)
+    keys = account_keys(accounts, facts, as_of, config, accounts_once)
     rollup = customer_rollup(keys)
     join_keys = [*_date_keys(customers), "customer_id"]
     rollup = rollup.withColumns({

@@ -8,13 +8,17 @@ rows, never over customers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import labels as L
 from ledgerlens.operators.segments import final_label_expr
-from ledgerlens.operators.snapshots import date_literal
+from ledgerlens.operators.features import as_of_facts
+from ledgerlens.operators.snapshots import book_accounts, book_snapshots, date_literal
+from ledgerlens.sources.tables import PortfolioTables
 
 TOTAL_MONEY = "decimal(38,2)"
 
@@ -88,6 +92,55 @@ def portfolio_kpis(segments: DataFrame, as_of: dt.date | None) -> DataFrame:
     ).select(date_literal(as_of).alias("as_of_date"), "*")
 
 
+def _subsets(columns: Sequence[str]) -> list[list[str]]:
+    return [list(own) for own in chain.from_iterable(combinations(columns, size) for size in range(len(columns) + 1))]
+
+
+def portfolio_lines(tables: PortfolioTables, as_of: dt.date | None) -> DataFrame:
+    """``(customer_id, product_code, deposit, loan)``: each known customer's as-of balances by product.
+    A customer without any has one row with nulls."""
+    rows = book_accounts(tables).groupBy("book", "account_id", "customer_id", "product_code").agg(F.count("*").alias("rows"))
+    balance = F.col("f_balance") * F.col("rows")
+    held = rows.join(as_of_facts(book_snapshots(tables), as_of), ["book", "account_id"]).groupBy("customer_id", "product_code").agg(
+        *[F.sum(F.when(F.col("book") == book, balance)).alias(book) for book in L.BOOKS])
+    return tables.customers.select("customer_id").join(held, "customer_id", "left")
+
+
+def portfolio_cube(tables: PortfolioTables, as_of: dt.date | None,
+                   dimensions: Sequence[str] = ("tier_name", "area", "product_group")) -> DataFrame:
+    """Customers and balances for every combination of values of every subset of ``dimensions``,
+    which are columns of customers, branches or products.
+
+    ``grouped_by`` names the subset; other dimensions are null, and null is also a value. A customer
+    with several products counts once wherever products are not told apart. Balances are first added
+    up per customer for each subset of the product columns, so that counting those rows counts
+    customers, and then cubed over the other columns. No distinct count is needed.
+    """
+    by_product = [c for c in dimensions if c in tables.products.columns and c not in tables.customers.columns + tables.branches.columns]
+    by_customer = [c for c in dimensions if c not in by_product]
+    branches = tables.branches.select(F.col("branch_code").alias("branch"), *[
+        F.col(c).alias(f"_{c}") for c in by_customer if c not in tables.customers.columns])
+    open_accounts = book_accounts(tables).where(F.col("close_date").isNull() | (F.col("close_date") > date_literal(as_of)))
+    active = open_accounts.select("customer_id").distinct().withColumn("_active", F.lit(1))
+    customers = tables.customers.join(branches, "branch", "left").join(active, "customer_id", "left").select(
+        "customer_id", "_active", *[F.col(c if c in tables.customers.columns else f"_{c}").alias(c) for c in by_customer])
+    lines = customers.join(portfolio_lines(tables, as_of), "customer_id").join(
+        tables.products.select("product_code", *[F.col(c).alias(f"_{c}") for c in by_product]), "product_code", "left").select(
+        *customers.columns, *[F.col(f"_{c}").alias(c) for c in by_product], *L.BOOKS)
+    each = [*customers.columns, *by_product]
+    per_customer = lines.groupingSets([[*customers.columns, *own] for own in _subsets(by_product)], *each).agg(
+        *[F.sum(book).alias(book) for book in L.BOOKS], *[F.grouping(c).alias(f"_without_{c}") for c in by_product])
+    fixed = [*by_product, *[f"_without_{c}" for c in by_product]]
+    cube = per_customer.groupingSets([[*fixed, *own] for own in _subsets(by_customer)], *fixed, *by_customer).agg(
+        F.count(F.lit(1)).alias("customers"), F.count("_active").alias("active_customers"),
+        _sum_money("deposit", "deposit_balance"), _sum_money("loan", "loan_balance"),
+        *[F.grouping(c).alias(f"_without_{c}") for c in by_customer])
+    return cube.select(
+        F.concat_ws(",", *[F.when(F.col(f"_without_{c}") == 0, c) for c in dimensions]).alias("grouped_by"), *dimensions,
+        "customers", "active_customers", "deposit_balance", "loan_balance",
+        (F.col("deposit_balance") + F.col("loan_balance")).cast(TOTAL_MONEY).alias("total_value"))
+
+
 def branch_rollup_kpis(segments: DataFrame, branches: DataFrame) -> DataFrame:
     """Customers and balances per (area, branch), with area subtotals and a grand total."""
     areas = branches.select(F.col("branch_code").alias("branch"), "area")

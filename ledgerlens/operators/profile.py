@@ -17,6 +17,9 @@ from ledgerlens.operators.features import as_of_facts
 from ledgerlens.operators.snapshots import book_accounts, book_snapshots, date_literal
 from ledgerlens.sources.tables import PortfolioTables
 
+#: Accounts from which on an owner's rows are kept apart from the others'.
+LARGE_OWNER = 200_000
+
 PROFILE_COLUMNS = (
     "customer_id", "customer_name", "tier_name", "age_group", "occupation", "district",
     "relationship_manager", "branch", "department", "risk_score", "current_deposit_balance",
@@ -85,9 +88,9 @@ def account_breakdown(tables: PortfolioTables, as_of: dt.date | None) -> DataFra
     """One row per account (book, account id) of a known customer, with its as-of balance
     and its share of the customer's total.
 
-    The customer totals come from a grouped sum joined back, not from a window. They are stored
-    first, so the join shuffles both sides anew and adaptive execution can split a customer who
-    owns a large share of all accounts over several tasks.
+    The customer totals come from a grouped sum joined back, not from a window. Owners of more than
+    ``LARGE_OWNER`` accounts, of whom there can only be few, get theirs by a broadcast, so their
+    accounts stay spread over all tasks.
     """
     a = date_literal(as_of)
     accounts = (book_accounts(tables).filter(F.col("account_id").isNotNull())
@@ -102,9 +105,11 @@ def account_breakdown(tables: PortfolioTables, as_of: dt.date | None) -> DataFra
     catalogue = tables.products.select("product_code", "product_group")
     rows = (per_account.join(facts, ["book", "account_id"], "left")
             .withColumn("balance", F.coalesce("f_balance", F.lit(0)).cast("decimal(29,2)"))
-            .join(catalogue, "product_code", "left"))
-    totals = rows.groupBy("customer_id").agg(F.sum("balance").alias("customer_total")).checkpoint()
-    return rows.join(totals, "customer_id").select(
+            .join(catalogue, "product_code", "left")).checkpoint()
+    totals = rows.groupBy("customer_id").agg(F.sum("balance").alias("customer_total"), F.count("*").alias("accounts")).checkpoint()
+    large = F.broadcast(totals.where(F.col("accounts") > LARGE_OWNER))
+    others = rows.join(large, "customer_id", "left_anti").join(totals, "customer_id")
+    return rows.join(large, "customer_id").unionByName(others).select(
         "customer_id", "book", "account_id", "product_code", "product_group", "open_date",
         "close_date", "maturity_date", "balance",
         F.when(F.col("customer_total") != 0,

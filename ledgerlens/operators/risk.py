@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
@@ -274,3 +274,61 @@ def balance_trend(tables: PortfolioTables) -> DataFrame:
                    .when(previous_gap.isNull(), F.lit(None).cast("boolean"))
                    .otherwise(F.signum("gap") * F.signum(previous_gap) < 0))
     return out.withColumn("sign_change", sign_change)
+
+
+def balance_bridge(tables: PortfolioTables, period: str = "quarter") -> DataFrame:
+    """Each book's closing balance by month, quarter or year, and what changed since the period
+    before: accounts that are new or gone, and increases and decreases of the others.
+
+    The closing dates are read first (one row per book and period), so only those dates' snapshots
+    are scanned. An account's balance at one closing date is also what the next one compares with;
+    both are brought together per account without a join of the snapshots with themselves.
+    """
+    snapshots = book_snapshots(tables)
+    closings = snapshots.groupBy("book", F.trunc("snapshot_date", period).alias("period_start")).agg(
+        F.max("snapshot_date").alias("snapshot_date"))
+    order = Window.partitionBy("book").orderBy("period_start")
+    closings = closings.withColumns({
+        "next_period": F.lead("period_start").over(order), "is_first": F.row_number().over(order) == 1})
+    spark, known = closings.sparkSession, closings.collect()
+    dates = F.broadcast(spark.createDataFrame(known, closings.schema))
+    at_closings = snapshots.where(F.col("snapshot_date").isin([row["snapshot_date"] for row in known]))
+    # One shuffle by account serves the current versions and the comparison.
+    current = current_versions(at_closings.repartition("book", "account_id"), values=("balance",)).join(dates, ["book", "snapshot_date"])
+    balance, nothing = F.coalesce("balance", F.lit(0)).cast("decimal(19,2)"), F.lit(None).cast("decimal(19,2)")
+    sides = F.array(*[F.struct(F.col(start).alias("period_start"), now.alias("now"), before.alias("before")) for start, now, before in (
+        ("period_start", balance, nothing), ("next_period", nothing, balance))])
+    accounts = current.select("book", "account_id", F.inline(sides)).where(F.col("period_start").isNotNull()).groupBy(
+        "book", "account_id", "period_start").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    now, before = F.col("now"), F.col("before")
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(29,2)")
+
+    sums = accounts.groupBy("book", "period_start").agg(
+        total(before).alias("opening_balance"), total(F.when(before.isNull(), now)).alias("new_accounts"),
+        total(F.when(now.isNull(), -before)).alias("departed_accounts"), total(F.when(now > before, now - before)).alias("increases"),
+        total(F.when(now < before, now - before)).alias("decreases"), total(now).alias("closing_balance"))
+    both = Window.partitionBy("period_start")
+    closing = {book: F.sum(F.when(F.col("book") == book, F.col("closing_balance"))).over(both) for book in L.BOOKS}
+    return sums.join(dates, ["book", "period_start"]).select(
+        "book", "period_start", F.col("snapshot_date").alias("closing_date"),
+        *[F.when(~F.col("is_first"), F.col(c)).alias(c)
+          for c in ("opening_balance", "new_accounts", "departed_accounts", "increases", "decreases")],
+        "closing_balance", (closing["deposit"] - closing["loan"]).cast("decimal(30,2)").alias("gap"))
+
+
+def loan_vintages(tables: PortfolioTables) -> DataFrame:
+    """Loans by the month of their first payout and by month end: how many there are, and how much
+    of their balance is non-performing. Loans without a known start form the null vintage."""
+    starts = tables.loan_accounts.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.trunc(F.min(F.coalesce("first_disbursement_date", "open_date")), "month").alias("vintage"))
+    npl, balance = F.col("debt_group").isin(*NPL_GROUPS), F.coalesce("balance", F.lit(0))
+    sums = current_loan_rows(tables).join(starts, "account_id", "left").groupBy("vintage", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum(balance).cast("decimal(29,2)").alias("exposure"),
+        F.count(F.when(npl, 1)).alias("npl_accounts"),
+        F.coalesce(F.sum(F.when(npl, balance)), F.lit(0)).cast("decimal(29,2)").alias("npl_exposure"))
+    months = 12 * (F.year("snapshot_date") - F.year("vintage")) + F.month("snapshot_date") - F.month("vintage")
+    share = F.col("npl_exposure").cast("double") / F.col("exposure").cast("double")
+    return sums.select("vintage", "snapshot_date", months.cast("int").alias("months_on_book"), "accounts", "exposure",
+                       "npl_accounts", "npl_exposure", F.when(F.col("exposure") != 0, share).alias("npl_ratio"))

@@ -46,10 +46,10 @@ def worklist_order() -> tuple:
 
 
 def segment_frame(tables: PortfolioTables, as_of: dt.date | None,
-                  config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
+                  config: SegmentationConfig = DEFAULT_CONFIG, accounts_once: bool = False) -> DataFrame:
     """The segment table at a resolved as-of date, plus the customer columns that reports
     use (branch, department, relationship manager)."""
-    segmented = classify(customer_feature_frame(tables, as_of, config), config)
+    segmented = classify(customer_feature_frame(tables, as_of, config, accounts_once=accounts_once), config)
     return segmented.withColumn("as_of_date", date_literal(as_of))
 
 

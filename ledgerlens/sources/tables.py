@@ -117,9 +117,17 @@ def conform(df: DataFrame, name: str, column_map: Mapping[str, str] | None = Non
 def read_table(spark: SparkSession, location: str, name: str,
                column_map: Mapping[str, str] | None = None,
                id_type: T.DataType | None = None, file_format: str = "parquet") -> DataFrame:
-    """Read one table stored as ``<location>/<name>.<file_format>`` and conform it."""
-    raw = spark.read.format(file_format).load(f"{location.rstrip('/')}/{name}.{file_format}")
-    return conform(raw, name, column_map, id_type)
+    """Read one table stored as ``<location>/<name>.<file_format>`` and conform it.
+
+    The stored names and types are checked against the declared ones first. The table is then read
+    with a schema of the declared columns alone, each in its declared type, or in the compatible
+    stored type that :func:`conform` casts.
+    """
+    path, renames = f"{location.rstrip('/')}/{name}.{file_format}", dict(column_map or {})
+    stored = spark.read.format(file_format).load(path)
+    conform(stored, name, column_map, id_type)
+    declared = T.StructType([field for field in stored.schema if renames.get(field.name, field.name) in TABLE_SCHEMAS[name].names])
+    return conform(spark.read.schema(declared).format(file_format).load(path), name, column_map, id_type)
 
 
 def load_tables(spark: SparkSession, location: str,
