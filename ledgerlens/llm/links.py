@@ -1,10 +1,11 @@
 """Groups of similar items from bucket keys, without listing all pairs of a bucket.
 
 ``linked_groups`` takes ``(key, id)`` rows, where similar items share a key, the items'
-contents, and a function that compares the contents of pairs. In large buckets most members
-confirm with one common member or a few picked ones, so the pairs grow with the bucket and not
-with its square. Items that this leaves apart are then searched exactly: ``rare_keys`` files
-them under their rarest features, of which two similar items always share one.
+contents, and a function that compares the contents of pairs. Most members of a large bucket
+confirm with one common member, so the pairs grow with the bucket and not with its square. Items
+that this leaves apart are then searched exactly: ``rare_keys`` files them under their rarest
+features, of which two similar items always share one. Items that merely have a common passage
+share buckets, but no rare features, and are never compared.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_arrays import Texts, rarest, text_slices
 
-#: Turns of picks, and members of a bucket that the others are compared with in each.
-TURNS, PICKED = 2, 4
 #: Counters of the feature table, and texts that it is counted on. They set how well rare
 #: features are told from common ones, and so the speed, but not which pairs are found.
 COUNTERS, COUNTED_TEXTS = 1 << 20, 20_000
@@ -111,11 +110,10 @@ def linked_groups(keys: DataFrame, contents: DataFrame, similar: Callable[[DataF
     ``rare``: the ``rare_keys`` of some contents. ``least_common``: how many features
     two similar items of given sizes, the smaller first, share at least.
 
-    Pairs are tried in turns: each member of a bucket with the bucket's smallest id, then, where
-    groups in a bucket still differ, each with a few members picked anew for each bucket and
-    turn. Last come all pairs across groups that share a rare feature, among the items whose
-    buckets still hold several groups. So every link between items that share a bucket is
-    found, or its ends are joined by others. No pair is compared twice.
+    Pairs are tried in three turns: each member of a bucket with the bucket's smallest id; then,
+    among the items whose buckets still hold several groups, each with the smallest id that has the
+    same rare feature; then all pairs across groups that share a rare feature. So every link between
+    items that share a bucket is found, or its ends are joined by others. No pair is compared twice.
     """
     shared = keys.groupBy("key").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other != last")
     members = keys.join(shared.select("key", "other"), "key").checkpoint()
@@ -129,13 +127,10 @@ def linked_groups(keys: DataFrame, contents: DataFrame, similar: Callable[[DataF
 
     tried = _pairs(members).checkpoint()
     groups = connected_components(confirmed(tried))
-    for turn in range(TURNS + 1):
-        apart = _across_groups(members, groups)
-        if turn < TURNS:
-            found = _few_others(turn, apart)
-        else:
-            items = apart.select("id", "component").distinct().checkpoint()
-            found = _all_others(rare(contents.join(items, "id", "left_semi")).join(items, "id"), least_common)
+    items = _across_groups(members, groups).select("id").distinct().checkpoint()
+    features = rare(contents.join(items, "id", "left_semi")).checkpoint()
+    for choose in (_smallest_other, _all_others):
+        found = choose(_across_groups(features, groups), least_common)
         pairs = _pairs(found).join(tried, ["a", "b"], "left_anti").checkpoint()
         if pairs.isEmpty():
             continue
@@ -152,30 +147,31 @@ def _pairs(rows: DataFrame) -> DataFrame:
 
 
 def _across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(key, id, component)`` of the buckets that hold more than one group."""
-    named = members.select("key", "id").join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")).checkpoint()
+    """The members of the keys that hold more than one group, with their ``component``."""
+    named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
     mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return named.join(mixed.where("low != high").select("key"), "key").checkpoint()
 
 
-def _few_others(turn: int, rows: DataFrame) -> DataFrame:
-    """Each row with those of up to ``PICKED`` members of its bucket that are in another group."""
-    picks = [F.min_by(F.struct(F.col("id").alias("other"), F.col("component").alias("theirs")),
-                      F.xxhash64("id", "key", F.lit(turn * PICKED + i))) for i in range(PICKED)]
-    picked = rows.groupBy("key").agg(F.array_distinct(F.array(*picks)).alias("picked"))
-    across = F.filter("picked", lambda one: one["theirs"] != F.col("component"))
-    return rows.join(picked, "key").select("id", F.explode(across["other"]).alias("other"))
+def _may_be_similar(least_common: Callable[[Column, Column], Column]) -> Column:
+    """Whether an item and the other one are of different groups and may have enough in common. The
+    rarest feature that two items share has all other shared ones after it on both sides, so a
+    pair only counts at keys that leave enough features."""
+    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
+    return (F.col("component") != F.col("theirs")) & (
+        F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank")) >= least_common(smaller, larger))
+
+
+def _smallest_other(rows: DataFrame, least_common: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each item with the smallest id at each of its keys, if they may be similar."""
+    first = rows.groupBy("key").agg(F.min(F.struct(*[F.col(name).alias(alias) for name, alias in (
+        ("id", "other"), ("size", "other_size"), ("rank", "other_rank"), ("component", "theirs"))])).alias("first"))
+    return rows.join(first.select("key", "first.*"), "key").where(_may_be_similar(least_common)).select("id", "other")
 
 
 def _all_others(rows: DataFrame, least_common: Callable[[Column, Column], Column]) -> DataFrame:
-    """Each item with all larger ones of other groups that share a key and may be similar. The
-    rarest feature that two items share has all other shared ones after it on both sides, so a
-    pair only counts at keys that leave enough features."""
-    mixed = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rows = rows.join(mixed.select("key"), "key").withColumn("left", F.col("size") - F.col("rank")).checkpoint()
-    larger = rows.select("key", F.col("id").alias("other"), F.col("size").alias("most"),
-                         F.col("left").alias("other_left"), F.col("component").alias("theirs"))
+    """Each item with all larger ones at each of its keys that may be similar."""
+    larger = rows.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"),
+                         F.col("rank").alias("other_rank"), F.col("component").alias("theirs"))
     return rows.join(larger, "key").where(
-        (F.col("component") != F.col("theirs")) & (F.struct("size", "id") < F.struct("most", "other"))
-        & (F.least("left", "other_left") >= least_common(F.col("size"), F.col("most")))).select("id", "other")
+        (F.struct("size", "id") < F.struct("other_size", "other")) & _may_be_similar(least_common)).select("id", "other")
