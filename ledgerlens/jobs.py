@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.frames import workspace
-from ledgerlens.operators import care, cross_sell, features, portfolio, profile, quality, risk, withdrawals
+from ledgerlens.operators import care, cross_sell, features, name_search, portfolio, profile, quality, risk, withdrawals
 from ledgerlens.operators import snapshots as snap
-from ledgerlens.plans import branch_export, curation, history, month_end, star_schema
+from ledgerlens.plans import branch_export, curation, history, month_end, refresh, star_schema
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, customer_worklist, segment_frame
 from ledgerlens.sources.sinks import (
     publish_segments, read_branch_export, read_report_base, read_segments, write_report_base)
@@ -26,6 +26,8 @@ from ledgerlens.streaming import snapshots as streams
 # Example lookup for the customer profile job: one customer number and one name fragment.
 PROFILE_IDS = (3099999999,)
 PROFILE_NAME_FRAGMENT = "lâm nguyệt"
+# Example searches for the name search job: typed without accents, and with a slip.
+NAME_SEARCHES = ("tran thuy", "Công ty TNHH vn tải", "tap doan phat trienn ha tang")
 
 
 def _run(spark: SparkSession, location: str):
@@ -191,6 +193,13 @@ def customer_profile(spark, location, ids=PROFILE_IDS, name_fragment=PROFILE_NAM
     return profile.customer_profile(segment_base(spark, location)[2], ids, name_fragment)
 
 
+def customer_name_search(spark, location, texts=NAME_SEARCHES, slips: int = 1):
+    """Build the name index and search it."""
+    target = workspace(spark, "name-index")
+    name_search.build_name_index(load_tables(spark, location).customers, target)
+    return name_search.search_names(spark, target, texts, slips)
+
+
 def profile_radar(spark, location):
     return profile.profile_radar(segment_base(spark, location)[2])
 
@@ -386,6 +395,24 @@ def backfill_segment_history(spark, location):
         "as_of_date", "customer_id", "final_segmentation_priority", "total_relationship_value")
 
 
+def customer_segment_history(spark, location, ids=()):
+    """The timeline of some customers' segments, or of everybody's."""
+    return history.customer_timeline(_history(spark, location), ids)
+
+
+def refresh_segment_history(spark, location, loaded_to: dt.datetime = dt.datetime(2026, 1, 10)):
+    """Build a history from what was loaded by then, refresh it with the rest, and return the changes."""
+    tables, target = load_tables(spark, location), workspace(spark, "refreshed-history")
+    refresh.build_history(tables, target, loaded_to)
+    return refresh.refresh_history(tables, target)
+
+
+def segment_outcomes(spark, location, months: int = 3):
+    tables = load_tables(spark, location)
+    snapshots = refresh.usable_snapshots(tables).checkpoint()
+    return refresh.segment_outcomes(refresh.history_rows(tables, snapshots, refresh.common_dates(snapshots)).checkpoint(), months)
+
+
 def segment_migration(spark, location):
     return history.segment_migration(_history(spark, location))
 

@@ -300,7 +300,8 @@ FEATURE_COLUMNS = (
 
 def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
                            config: SegmentationConfig = DEFAULT_CONFIG,
-                           dates: list[dt.date] | None = None, accounts_once: bool = False) -> DataFrame:
+                           dates: list[dt.date] | None = None, accounts_once: bool = False,
+                           scope: DataFrame | None = None) -> DataFrame:
     """Every ``customers`` row with all its customer columns and the feature columns.
 
     Customers without accounts get zero sums, counts and flags; their first relationship
@@ -309,7 +310,8 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
 
     With ``dates`` the frame holds one row per customer and date (column ``as_of_date``):
     account and customer rows are exploded over the dates, facts are grouped per date, and
-    every join and aggregate is keyed by the date as well, so all dates come from one job.
+    every join and aggregate is keyed by the date as well, so all dates come from one job. ``scope``
+    ``(as_of_date, customer_id)`` restricts them to some customers at each date.
     """
     accounts = with_product_groups(book_accounts(tables), tables.products)
     customers = tables.customers
@@ -318,6 +320,9 @@ def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
         accounts = accounts.withColumn("as_of_date", F.explode(day_list))
         customers = customers.withColumn("as_of_date", F.explode(day_list))
         facts = as_of_facts_by_date(book_snapshots(tables), dates)
+        if scope is not None:
+            accounts = accounts.join(scope, ["as_of_date", "customer_id"], "left_semi")
+            customers = customers.join(scope, ["as_of_date", "customer_id"], "left_semi")
     else:
         facts = as_of_facts(book_snapshots(tables), as_of)
     keys = account_keys(accounts, facts, as_of, config, accounts_once)

@@ -12,7 +12,7 @@ history of them; only snapshots and close dates are tested against each date.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,6 +94,14 @@ def _consecutive(history: DataFrame) -> DataFrame:
     ).filter(F.col("previous_date").isNotNull())
 
 
+def customer_timeline(history: DataFrame, ids: Iterable[int] = ()) -> DataFrame:
+    """Each customer's final priority and its label at every date of the history; of ``ids``, if given."""
+    ids = list(ids)
+    rows = history.where(F.col("customer_id").isin(ids)) if ids else history
+    return rows.select("customer_id", "as_of_date", "final_segmentation_priority",
+                       final_label_expr("final_segmentation_priority").alias("final_segmentation"))
+
+
 def segment_migration(history: DataFrame) -> DataFrame:
     """Customers moving from each final priority to each other between consecutive dates."""
     steps = F.broadcast(_consecutive(history))

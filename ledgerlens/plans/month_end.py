@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
+from ledgerlens.functions.frames import path_exists
 from ledgerlens.operators.quality import classify_snapshot_rows
 from ledgerlens.operators.snapshots import current_versions, resolve_as_of
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame
@@ -31,8 +32,7 @@ QUARANTINE, CURRENT, SEGMENTS = "quarantined_snapshots", "current_snapshots", "s
 
 def finished_runs(spark: SparkSession, target: str) -> dict[dt.date | None, str]:
     """The run that counts for each as-of date: the last one that finished."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{target}/{RUN_LOG}")
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, f"{target}/{RUN_LOG}"):
         return {}
     log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/{RUN_LOG}")
     return dict(map(tuple, log.groupBy("as_of_date").agg(F.max_by("run", "finished_at")).collect()))

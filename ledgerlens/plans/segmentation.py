@@ -54,9 +54,11 @@ def segment_frame(tables: PortfolioTables, as_of: dt.date | None,
 
 
 def segment_frame_by_date(tables: PortfolioTables, dates: list[dt.date],
-                          config: SegmentationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The segment tables of several as-of dates in one plan, one row per customer and date."""
-    return classify(customer_feature_frame(tables, None, config, dates=dates), config)
+                          config: SegmentationConfig = DEFAULT_CONFIG, accounts_once: bool = False,
+                          scope: DataFrame | None = None) -> DataFrame:
+    """The segment tables of several as-of dates in one plan, one row per customer and date, or
+    those in ``scope``."""
+    return classify(customer_feature_frame(tables, None, config, dates, accounts_once, scope), config)
 
 
 def segment_customers(tables: PortfolioTables, as_of: dt.date | str | None = None,
