@@ -9,11 +9,11 @@ repeats earlier stages.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.frames import workspace
 from ledgerlens.llm.contamination import drop_contaminated
 from ledgerlens.llm.language_id import UNKNOWN, documents_with_language
 from ledgerlens.llm.line_dedup import deduplicate_lines
@@ -66,9 +66,9 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the ``documents`` table; results lie in a new folder of the
-    session's checkpoint directory."""
+    session's checkpoint directory, which must be set."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
-    target = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    target = workspace(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{target}/{number}"
         stage(spark, docs, folder).write.parquet(path)
