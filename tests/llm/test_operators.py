@@ -102,6 +102,22 @@ def test_lines_with_a_fifth_of_the_words_changed_stay_once(spark):
     assert sorted(r.doc_id for r in rows) == list(range(1, len(texts), 2))
 
 
+@pytest.mark.parametrize("least, most", [(5, 12), (40, 80)])
+def test_most_similar_lines_are_found(spark, least, most):
+    """Against a comparison of all pairs, with each line edited as far as the limit allows."""
+    lines = []
+    for i in range(150):
+        words = _prose(1000 + i, random.Random(i).randint(least, most))
+        edited = list(words)
+        for k, place in enumerate(random.Random(i).sample(range(len(words)), len(words) // 5)):
+            edited[place] = f"{WORDS[k % len(WORDS)]}{i % 40}"
+        lines += [" ".join(words), " ".join(edited)]
+    expected = {j for j in range(len(lines)) if any(line_dedup.similar_lines(
+        re.sub("[0-9]", "0", lines[i]), re.sub("[0-9]", "0", lines[j])) for i in range(j))}
+    removed = {r.doc_id for r in line_dedup.repeated_lines(_documents(spark, lines)).collect()}
+    assert removed <= expected and len(removed) >= 0.9 * len(expected) >= 130
+
+
 def test_short_lines_and_lines_without_spaces_stay_once(spark):
     texts = ["Read more\n今天天气很好我们去公园散步", "read more!\n今天天气很好我们去公园跑步\nPage 7", "Page 8\n***", "明天下雨所以大家都留在家里\n***"]
     rows = line_dedup.repeated_lines(_documents(spark, texts)).collect()
