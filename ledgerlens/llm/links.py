@@ -127,7 +127,7 @@ def linked_groups(keys: DataFrame, contents: DataFrame, similar: Callable[[DataF
 
     tried = _pairs(members).checkpoint()
     groups = connected_components(confirmed(tried))
-    items = _across_groups(members, groups).select("id").distinct().checkpoint()
+    items = _across_groups(members, groups, 3).select("id").distinct().checkpoint()
     features = rare(contents.join(items, "id", "left_semi")).checkpoint()
     for choose in (_smallest_other, _all_others):
         found = choose(_across_groups(features, groups), least_common)
@@ -146,11 +146,12 @@ def _pairs(rows: DataFrame) -> DataFrame:
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
-def _across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the keys that hold more than one group, with their ``component``."""
+def _across_groups(members: DataFrame, groups: DataFrame, least: int = 2) -> DataFrame:
+    """The members of the keys that hold more than one group, with their ``component``. Keys with
+    fewer than ``least`` members are left out; after the first turn, a key's only pair is settled."""
     named = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
-    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return named.join(mixed.where("low != high").select("key"), "key").checkpoint()
+    mixed = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    return named.join(mixed.where(F.col("n") >= least).where("low != high").select("key"), "key").checkpoint()
 
 
 def _may_be_similar(least_common: Callable[[Column, Column], Column]) -> Column:
