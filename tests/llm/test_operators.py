@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import (
-    contamination, language_id, license_scan, line_dedup, near_duplicates, nearest_vectors, packing, personal_data,
+    contamination, language_id, license_scan, line_dedup, links, near_duplicates, nearest_vectors, packing, personal_data,
     sharding, url_rules)
+from ledgerlens.llm.text_arrays import split_words
 
 WORDS = "the of sun river stone walks under green over a light by winter house cold bread road and tall ship".split()
 TEXTS = "doc_id bigint, text string, size string"  # ``size`` clashes with a column that an operator adds
@@ -30,6 +31,12 @@ def _documents(spark, texts):
     return spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], TEXTS)
 
 
+def test_features_are_counted_on_all_texts(spark):
+    texts = spark.range(41_000).selectExpr("concat('w', id % 7) AS text")
+    counts = links.feature_counts(texts, lambda some: split_words(some).hashes)
+    assert sorted(counts[counts > 0]) == [5857] * 6 + [5858]
+
+
 ODD = [None, "", " \n ", "One.", "One.", "é" * 3000]
 
 
