@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.frames import brief_shuffles
 from ledgerlens.llm.links import linked_groups, rare_keys
 from ledgerlens.llm.text_arrays import Texts, mix, shingle_hashes, split_words, text_slices
 
@@ -107,14 +108,20 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     document; a row without an id is linked with nothing and kept. Only the two named
     columns are read.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    with brief_shuffles(documents.sparkSession):
+        return _near_duplicates(documents.select(
+            F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")))
+
+
+def _near_duplicates(texts: DataFrame) -> DataFrame:
     described = texts.mapInArrow(
         _describe, "doc_id long, n_shingles long, set_sum long, set_check long, keys array<long>").checkpoint()
     same_set = ["set_sum", "set_check", "n_shingles"]
     sets = described.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(
         F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys")).checkpoint()
     groups = linked_groups(
-        sets.select(F.explode("keys").alias("key"), "id"), texts.select(F.col("doc_id").alias("id"), F.col("text").alias("content")),
+        sets.select(F.explode("keys").alias("key"), "id"),
+        lambda ids: texts.select(F.col("doc_id").alias("id"), F.col("text").alias("content")).join(ids, "id"),
         lambda pairs: pairs.mapInArrow(_similar_sets, "a long, b long"), _rare_shingles,
         lambda size, most: (size + most) * SIMILARITY / (100 + SIMILARITY) - 1e-6)
     named = sets.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component"))

@@ -5,16 +5,33 @@ from __future__ import annotations
 import contextlib
 import io
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.frames import with_position
+from ledgerlens.functions.frames import brief_shuffles, with_position
 from ledgerlens.operators import quality, risk
 from ledgerlens.sources.tables import SchemaMismatch, conform
 
 
+def test_brief_shuffles_leave_no_files(spark):
+    folders = [str(f) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*")}
+
+    before = files()
+    with brief_shuffles(spark):
+        assert spark.range(1000).groupBy(F.col("id") % 7).count().checkpoint().count() == 7
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before
+
+
 def test_with_position_matches_sorting(spark):
     rng = random.Random(7)
     # Made-up rows: one group holds a third of them, and some keys are null.
