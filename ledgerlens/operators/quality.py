@@ -181,7 +181,7 @@ def snapshot_gaps(tables: PortfolioTables) -> DataFrame:
         F.collect_set("snapshot_date").alias("dates"))
     accounts = book_accounts(tables).filter(
         F.col("account_id").isNotNull() & F.col("open_date").isNotNull())
-    expected = (accounts.join(dates, "book")
+    expected = (accounts.join(F.broadcast(dates), "book")
                 .select("book", "account_id", "customer_id", F.explode(F.filter(
                     "dates", lambda d: (F.col("open_date") <= d)
                     & (F.col("close_date").isNull() | (F.col("close_date") > d)))).alias("snapshot_date"))
