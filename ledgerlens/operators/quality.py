@@ -19,6 +19,8 @@ ACCOUNT_CHECKS = ("null_account_id", "null_customer_id", "repeated_row", "orphan
                   "unknown_product", "close_before_open")
 SNAPSHOT_CHECKS = ("repeated_row", "repeated_key", "restated", "orphan_account",
                    "null_balance", "late")
+#: Snapshot rows that one task of the snapshot checks holds, about.
+ROWS_PER_TASK = 500_000
 
 
 def late_condition() -> Column:
@@ -71,7 +73,8 @@ def snapshot_checks(table: str, snapshots: DataFrame, accounts: DataFrame) -> Da
     flagged = snapshots.withColumns({
         "_null_balance": F.col("balance").isNull().cast("int"),
         "_late": late_condition().cast("int")})
-    by_account = flagged.repartition("account_id")
+    # A task holds its rows in three groupings at once, so the tasks grow in number, not in size.
+    by_account = flagged.repartition(snapshots.count() // ROWS_PER_TASK + 1, "account_id")
     rows = by_account.groupBy(*snapshots.columns).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_null_balance").alias("nb"), F.sum("_late").alias("lt"))
     versions = rows.groupBy("account_id", "snapshot_date", *values).agg(
