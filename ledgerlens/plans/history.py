@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULT_CONFIG, SegmentationConfig
 from ledgerlens.operators.segments import final_label_expr
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame_by_date
-from ledgerlens.sources.sinks import gathered_by, read_segments, write_date_partitions
+from ledgerlens.sources.sinks import read_segments, write_date_partitions
 from ledgerlens.sources.tables import PortfolioTables
 
 COMPLETION_LOG = "_completed_dates"
@@ -70,8 +70,7 @@ def backfill_segment_history(tables: PortfolioTables, target: str,
         todo = todo[:stop_after]
     for start in range(0, len(todo), max(dates_per_job, 1)):
         chunk = todo[start:start + max(dates_per_job, 1)]
-        write_date_partitions(gathered_by(segment_frame_by_date(tables, chunk, config).select(*SEGMENT_COLUMNS), "as_of_date"),
-                              target)
+        write_date_partitions(segment_frame_by_date(tables, chunk, config, gathered=True).select(*SEGMENT_COLUMNS), target)
         _record_completed(spark, target, chunk)
         if on_date is not None:
             for day in chunk:

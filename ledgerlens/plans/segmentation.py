@@ -17,6 +17,7 @@ from ledgerlens.functions.frames import with_position
 from ledgerlens.operators.features import customer_feature_frame
 from ledgerlens.operators.segments import classify
 from ledgerlens.operators.snapshots import date_literal, resolve_as_of
+from ledgerlens.sources.sinks import gathered_by
 from ledgerlens.sources.tables import PortfolioTables
 
 SEGMENT_COLUMNS = (
@@ -55,10 +56,12 @@ def segment_frame(tables: PortfolioTables, as_of: dt.date | None,
 
 def segment_frame_by_date(tables: PortfolioTables, dates: list[dt.date],
                           config: SegmentationConfig = DEFAULT_CONFIG, accounts_once: bool = False,
-                          scope: DataFrame | None = None) -> DataFrame:
+                          scope: DataFrame | None = None, gathered: bool = False) -> DataFrame:
     """The segment tables of several as-of dates in one plan, one row per customer and date, or
-    those in ``scope``."""
-    return classify(customer_feature_frame(tables, None, config, dates, accounts_once, scope), config)
+    those in ``scope``. With ``gathered``, each date's rows are in few tasks; they are moved before they
+    are classified, so the labels are not shuffled."""
+    features = customer_feature_frame(tables, None, config, dates, accounts_once, scope)
+    return classify(gathered_by(features, "as_of_date") if gathered else features, config)
 
 
 def segment_customers(tables: PortfolioTables, as_of: dt.date | str | None = None,

@@ -6,8 +6,9 @@ import contextlib
 import io
 import re
 
+from ledgerlens.operators import quality
 from ledgerlens.operators.snapshots import resolve_as_of
-from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame
+from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame, segment_frame_by_date
 
 
 def _plan(df) -> str:
@@ -28,3 +29,25 @@ def test_flagship_plan(spark, tables_small):
     scans = re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)
     assert len(scans) == 6  # the product catalogue included
     assert "isFinalPlan=true" in plan and "codegen id" in plan
+
+
+def test_gaps_do_not_gather_a_book_in_one_task(spark, tables_small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in _plan(quality.snapshot_gaps(tables_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_snapshot_checks_use_more_tasks_for_more_rows(tables_small, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    tasks = tables_small.loan_snapshots.count() // 100 + 1
+    plan = _plan(quality.snapshot_checks("loan_snapshots", tables_small.loan_snapshots, tables_small.loan_accounts))
+    assert re.search(rf"hashpartitioning\(account_id#\d+L, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_labels_of_several_dates_are_not_shuffled(tables_small):
+    frame = segment_frame_by_date(tables_small, [resolve_as_of(tables_small)], gathered=True).select(*SEGMENT_COLUMNS)
+    moved = [part for part in _plan(frame).split("\n\n") if "REBALANCE_PARTITIONS" in part]
+    assert moved and not any("life_cycle_segment" in part for part in moved)
