@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm import (
     contamination, language_id, license_scan, line_dedup, links, near_duplicates, nearest_vectors, packing, personal_data,
     sharding, url_rules)
-from ledgerlens.llm.text_arrays import split_words
+from ledgerlens.llm.text_arrays import split_words, text_slices
 
 WORDS = "the of sun river stone walks under green over a light by winter house cold bread road and tall ship".split()
 TEXTS = "doc_id bigint, text string, size string"  # ``size`` clashes with a column that an operator adds
@@ -125,6 +125,18 @@ def test_most_similar_lines_are_found(spark, least, most):
     assert removed <= expected and len(removed) >= 0.9 * len(expected) >= 130
 
 
+def test_sketches_part_unrelated_lines_only(spark):
+    lines = []
+    for i, size in enumerate([5, 8, 12, 40, 90, 300] * 5):
+        words = _prose(2000 + i, size)
+        edited = [f"new{k}" if k % 4 == 3 else word for k, word in enumerate(words)]
+        lines.append((" ".join(words), " ".join(edited), " ".join(f"other{i}x{k}" for k in range(size))))
+    sketches = [line_dedup._sketches(next(text_slices(pa.array(column)))[2]).tolist() for column in zip(*lines, strict=True)]
+    rows = spark.createDataFrame(list(zip(*sketches, strict=True)), "line array<long>, edited array<long>, other array<long>")
+    possible = rows.select(*[line_dedup._possible(F.col("line"), F.col(name)) for name in ("edited", "other")]).collect()
+    assert [tuple(row) for row in possible] == [(True, False)] * len(lines)
+
+
 def test_short_lines_and_lines_without_spaces_stay_once(spark):
     texts = ["Read more\n今天天气很好我们去公园散步", "read more!\n今天天气很好我们去公园跑步\nPage 7", "Page 8\n***", "明天下雨所以大家都留在家里\n***"]
     rows = line_dedup.repeated_lines(_documents(spark, texts)).collect()
