@@ -54,14 +54,16 @@ def backfill_segment_history(tables: PortfolioTables, target: str,
                              dates: list[dt.date] | None = None,
                              stop_after: int | None = None,
                              dates_per_job: int = 12,
-                             on_date: Callable[[dt.date], None] | None = None) -> list[dt.date]:
+                             on_date: Callable[[dt.date], None] | None = None,
+                             few_files: bool = False) -> list[dt.date]:
     """Segment the portfolio at every common month end not yet in ``target``.
 
     Pending dates are segmented ``dates_per_job`` at a time in one plan (account rows are
     exploded over the dates and every aggregate is keyed by date as well), written as their
     date partitions and then recorded as complete. Returns the dates computed in this call;
     ``stop_after`` bounds their number (a run window) and the next call resumes where it
-    stopped.
+    stopped. Each task writes its rows of every date; with ``few_files``, all rows are first
+    moved once more, to few tasks per date.
     """
     spark = tables.customers.sparkSession
     todo = [d for d in (dates if dates is not None else common_snapshot_dates(tables))
@@ -70,7 +72,7 @@ def backfill_segment_history(tables: PortfolioTables, target: str,
         todo = todo[:stop_after]
     for start in range(0, len(todo), max(dates_per_job, 1)):
         chunk = todo[start:start + max(dates_per_job, 1)]
-        write_date_partitions(segment_frame_by_date(tables, chunk, config, gathered=True).select(*SEGMENT_COLUMNS), target)
+        write_date_partitions(segment_frame_by_date(tables, chunk, config, gathered=few_files).select(*SEGMENT_COLUMNS), target)
         _record_completed(spark, target, chunk)
         if on_date is not None:
             for day in chunk:

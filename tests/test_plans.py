@@ -8,6 +8,7 @@ import re
 
 from ledgerlens.operators import quality
 from ledgerlens.operators.snapshots import resolve_as_of
+from ledgerlens.plans import history
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame, segment_frame_by_date
 
 
@@ -51,3 +52,11 @@ def test_labels_of_several_dates_are_not_shuffled(tables_small):
     frame = segment_frame_by_date(tables_small, [resolve_as_of(tables_small)], gathered=True).select(*SEGMENT_COLUMNS)
     moved = [part for part in _plan(frame).split("\n\n") if "REBALANCE_PARTITIONS" in part]
     assert moved and not any("life_cycle_segment" in part for part in moved)
+
+
+def test_backfill_moves_rows_to_few_files_only_on_request(tables_small, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(history, "write_date_partitions", lambda rows, target: plans.append(_plan(rows)))
+    for few in (False, True):
+        history.backfill_segment_history(tables_small, str(tmp_path / str(few)), stop_after=1, few_files=few)
+    assert ["REBALANCE_PARTITIONS" in plan for plan in plans] == [False, True]
