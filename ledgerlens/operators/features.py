@@ -10,11 +10,16 @@ per key, so neither a hot account nor the null account id can overload one task.
 The keys then roll up to customers with plain sums and conditional counts (no distinct
 counts, so no row-multiplying ``Expand``), combined on the map side, so a customer that owns
 a large share of all accounts does not overload one task either.
+
+For several dates at once, what moves is the account, not the account at each date. An account's
+snapshot rows and a customer's accounts are then combined where they meet, except those of customers
+with very many accounts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +31,9 @@ from ledgerlens.sources.tables import PortfolioTables
 
 MONEY_SUM = "decimal(29,2)"
 MONEY_TOTAL = "decimal(30,2)"
+FACTS = ("f_balance", "f_quarter", "f_year", "f_debt_group", "f_rows")
+#: Customers with more account rows than this are summed in several tasks.
+MOST_ACCOUNTS = 100_000
 
 
 def as_of_facts(snapshots: DataFrame, as_of: dt.date | None) -> DataFrame:
@@ -42,15 +50,19 @@ def as_of_facts(snapshots: DataFrame, as_of: dt.date | None) -> DataFrame:
 
 
 def as_of_facts_by_date(snapshots: DataFrame, dates: list[dt.date]) -> DataFrame:
-    """:func:`as_of_facts` for several as-of dates at once, keyed by ``as_of_date`` too."""
-    return (snapshots
-            .filter(F.col("snapshot_date").isin(*dates))
-            .groupBy("book", "account_id", F.col("snapshot_date").alias("as_of_date"))
-            .agg(F.sum(F.coalesce("balance", F.lit(0))).alias("f_balance"),
-                 F.sum(F.coalesce("avg_balance_quarter", F.lit(0))).alias("f_quarter"),
-                 F.sum(F.coalesce("avg_balance_year", F.lit(0))).alias("f_year"),
-                 F.max(F.coalesce("debt_group", F.lit(0))).alias("f_debt_group"),
-                 F.count(F.lit(1)).alias("f_rows")))
+    """:func:`as_of_facts` for several as-of dates at once: per ``(book, account_id)`` a map
+    ``facts`` from each date that has rows to its facts."""
+    by_date = (snapshots
+               .filter(F.col("snapshot_date").isin(*dates) & F.col("account_id").isNotNull())
+               .select("book", "account_id", "snapshot_date", "balance", "avg_balance_quarter", "avg_balance_year", "debt_group")
+               .groupBy("book", "account_id", "snapshot_date")
+               .agg(F.sum(F.coalesce("balance", F.lit(0))).alias("f_balance"),
+                    F.sum(F.coalesce("avg_balance_quarter", F.lit(0))).alias("f_quarter"),
+                    F.sum(F.coalesce("avg_balance_year", F.lit(0))).alias("f_year"),
+                    F.max(F.coalesce("debt_group", F.lit(0))).alias("f_debt_group"),
+                    F.count(F.lit(1)).alias("f_rows")))
+    return by_date.groupBy("book", "account_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("snapshot_date", F.struct(*FACTS)))).alias("facts"))
 
 
 def _date_keys(df: DataFrame) -> list[str]:
@@ -62,6 +74,12 @@ def _as_of_column(df: DataFrame, as_of: dt.date | None) -> Column:
     return F.col("as_of_date") if _date_keys(df) else date_literal(as_of)
 
 
+def _with_facts_of_days(accounts: DataFrame) -> DataFrame:
+    """Each account once for each of its ``days``, with the facts of that day."""
+    day = accounts.withColumn("as_of_date", F.explode("days")).withColumn("fact", F.try_element_at("facts", "as_of_date"))
+    return day.select("*", *[F.col("fact").getField(name).alias(name) for name in FACTS]).drop("days", "facts", "fact")
+
+
 def _null_facts(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "f_balance": F.lit(None).cast(MONEY_SUM), "f_quarter": F.lit(None).cast(MONEY_SUM),
@@ -71,49 +89,55 @@ def _null_facts(df: DataFrame) -> DataFrame:
 
 def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date | None,
                  config: SegmentationConfig = DEFAULT_CONFIG, accounts_once: bool = False) -> DataFrame:
-    """The account positions: one row per ``(customer_id, book, account_id)`` (and as-of
-    date, for several dates) with its as-of facts; null account ids form one key per
-    customer and book.
+    """The account positions: one row per ``(customer_id, book, account_id)`` with its as-of
+    facts; null account ids form one key per customer and book.
 
     Account rows are aggregated to keys first, combined on the map side, so repeated rows
     and all rows without an account id collapse before any shuffle. Only keys with an
     account id can pair with facts; keys without one are spread over the join's tasks by a
-    salted key that matches nothing, so they never gather in a single null-key task. A key's balances are its account's
+    salted key, so they never gather in a single null-key task. A key's balances are its account's
     fact sums times its number of rows: every account row pairs with every fact row. With
     ``accounts_once`` they count once, however often the account is listed.
     """
-    a = _as_of_column(accounts, as_of)
-    dates = _date_keys(accounts)
+    return _positions(_paired_accounts(accounts, facts, config), as_of, config, accounts_once)
+
+
+def _paired_accounts(accounts: DataFrame, facts: DataFrame | None, config: SegmentationConfig) -> DataFrame:
+    """One row per account key with its facts, of one date or as the map of several."""
+    days = [c for c in accounts.columns if c == "days"]
     with_groups = "product_groups" in accounts.columns
     code = F.col("product_code")
     close = F.col("close_date")
-    recent_start = F.date_sub(a, config.recent_closure_days)
     secured_code = code.isNotNull() & ~code.isin(*config.unsecured_loan_codes)
-    rows = accounts.groupBy(*dates, "customer_id", "book", "account_id").agg(
+    rows = accounts.groupBy("customer_id", "book", "account_id", *days).agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.when(secured_code, 1).otherwise(0)).alias("secured_code"),
         F.min(F.coalesce("first_disbursement_date", "open_date")).alias("start_date"),
-        F.max(F.when(close.isNull() | (close > a), 1).otherwise(0)).alias("active"),
-        F.max(F.when((close > recent_start) & (close <= a), 1).otherwise(0)).alias("closed_recently"),
+        F.max(close.isNull()).alias("open_ended"),
+        F.collect_set(close).alias("close_dates"),
         # The key's product codes; at most one per account row.
         F.sort_array(F.collect_set(code)).alias("all_codes"),
         *([F.sort_array(F.array_distinct(F.flatten(F.collect_set("product_groups")))).alias("all_groups")]
           if with_groups else []))
     if facts is None:
-        paired = _null_facts(rows)
-    else:
-        # Keys without an account id never pair. They join on a key spread by customer
-        # hash and flagged as id-less, which no fact carries, so they match nothing and
-        # do not gather in one join task.
-        has_id = F.col("account_id").isNotNull()
-        spread = F.coalesce(F.col("account_id"), -1 - F.pmod(F.xxhash64("customer_id"), F.lit(1 << 20)))
-        keyed = rows.withColumns({"_join_id": spread, "_has_id": has_id})
-        fact_side = facts.withColumnsRenamed({"account_id": "_join_id"}).withColumn("_has_id", F.lit(True))
-        paired = keyed.join(fact_side, ["book", "_join_id", "_has_id", *dates], "left") \
-            .drop("_join_id", "_has_id")
+        return _null_facts(rows)
+    # Keys without an account id never pair. They join on a key spread by customer hash, so they do
+    # not gather in one join task, and lose what they may meet there.
+    spread = F.coalesce(F.col("account_id"), -1 - F.pmod(F.xxhash64("customer_id"), F.lit(1 << 20)))
+    paired = rows.withColumn("_join_id", spread).join(
+        facts.withColumnRenamed("account_id", "_join_id"), ["book", "_join_id"], "left").drop("_join_id")
+    return paired.withColumns({
+        c: F.when(F.col("account_id").isNotNull(), F.col(c)) for c in facts.columns if c not in ("book", "account_id")})
+
+
+def _positions(paired: DataFrame, as_of: dt.date | None, config: SegmentationConfig, accounts_once: bool) -> DataFrame:
+    """The account positions at ``as_of``, or at each row's ``as_of_date``."""
+    a, dates = _as_of_column(paired, as_of), _date_keys(paired)
+    recent_start = F.date_sub(a, config.recent_closure_days)
+    with_groups = "all_groups" in paired.columns
     reporting = F.col("f_rows").isNotNull()
     n = F.lit(1) if accounts_once else F.col("rows")
-    no_codes = F.array().cast(f"array<{accounts.schema['product_code'].dataType.simpleString()}>")
+    no_codes = F.array().cast(paired.schema["all_codes"].dataType)
     return paired.select(
         *dates, "customer_id", "book", "account_id",
         (F.col("f_balance") * n).alias("balance"),
@@ -122,7 +146,9 @@ def account_keys(accounts: DataFrame, facts: DataFrame | None, as_of: dt.date |
         F.when(reporting, 1).otherwise(0).alias("reporting"),
         F.col("f_debt_group").alias("debt_group"),
         F.when(reporting, F.col("secured_code")).alias("secured"),
-        "start_date", "active", "closed_recently",
+        "start_date",
+        F.when(F.col("open_ended") | F.exists("close_dates", lambda d: d > a), 1).otherwise(0).alias("active"),
+        F.when(F.exists("close_dates", lambda d: (d > recent_start) & (d <= a)), 1).otherwise(0).alias("closed_recently"),
         F.when(reporting, F.col("all_codes")).otherwise(no_codes).alias("codes"),
         *([F.when(reporting, F.col("all_groups")).otherwise(F.array().cast("array<string>")).alias("groups")]
           if with_groups else []))
@@ -154,11 +180,30 @@ def customer_rollup(keys: DataFrame) -> DataFrame:
         F.count(F.when(F.col("closed_recently") == 1, 1)).alias("num_closed_accounts_90d"),
         # Distinct code sets of the customer's keys: bounded by the product catalogue, not
         # by the number of accounts, and merged on the map side.
-        F.collect_set("codes").alias("code_sets"),
-        *([F.collect_set("groups").alias("group_sets")] if "groups" in keys.columns else []),
+        F.collect_set(F.when(reporting, F.struct(*[c for c in ("codes", "groups") if c in keys.columns]))).alias("held"),
     )
 
 
+def customer_rollup_by_date(accounts: DataFrame, facts: DataFrame, config: SegmentationConfig = DEFAULT_CONFIG,
+                            accounts_once: bool = False, crowded: Collection = ()) -> DataFrame:
+    """:func:`customer_rollup` at each date in the array ``days`` of ``accounts``. Accounts move to
+    their facts and then to their owner once, not once per date. The customers in ``crowded`` have
+    too many accounts for one task; theirs are combined before they move."""
+    def rollup(paired: DataFrame) -> DataFrame:
+        return customer_rollup(_positions(_with_facts_of_days(paired), None, config, accounts_once))
+
+    paired, apart = _paired_accounts(accounts, facts, config), F.col("customer_id").isin(list(crowded))
+    if not crowded:
+        return rollup(paired.repartition("customer_id"))
+    return rollup(paired.where(~apart).repartition("customer_id")).unionByName(rollup(paired.where(apart)))
+
+
+def crowded_customers(accounts: DataFrame) -> list:
+    """The few customers with more than ``MOST_ACCOUNTS`` account rows."""
+    counts = accounts.groupBy("customer_id").count().where(F.col("count") > MOST_ACCOUNTS)
+    return [row["customer_id"] for row in counts.collect()]
+
+
 def product_holdings_from(keys: DataFrame) -> DataFrame:
     """Distinct (customer_id, product_code) over reporting account rows with a product code,
     taken from the account keys so the inputs are scanned only once."""
@@ -301,38 +346,46 @@ FEATURE_COLUMNS = (
 def customer_feature_frame(tables: PortfolioTables, as_of: dt.date | None,
                            config: SegmentationConfig = DEFAULT_CONFIG,
                            dates: list[dt.date] | None = None, accounts_once: bool = False,
-                           scope: DataFrame | None = None) -> DataFrame:
+                           scope: DataFrame | None = None, snapshots: DataFrame | None = None) -> DataFrame:
     """Every ``customers`` row with all its customer columns and the feature columns.
 
     Customers without accounts get zero sums, counts and flags; their first relationship
     date stays null and their tenure is 0. Accounts of owners missing from ``customers``
     fall out at the left join.
 
-    With ``dates`` the frame holds one row per customer and date (column ``as_of_date``):
-    account and customer rows are exploded over the dates, facts are grouped per date, and
-    every join and aggregate is keyed by the date as well, so all dates come from one job. ``scope``
-    ``(as_of_date, customer_id)`` restricts them to some customers at each date.
+    With ``dates`` the frame holds one row per customer and date (column ``as_of_date``), all from
+    one job. Accounts and customers are moved once, not once per date: they are repeated for the
+    dates where they meet their facts. ``scope`` ``(as_of_date, customer_id)`` restricts the result
+    to some customers at each date. ``snapshots`` of both books replace those of ``tables``.
     """
-    accounts = with_product_groups(book_accounts(tables), tables.products)
+    # Accounts without an owner belong to no row of the result.
+    accounts = with_product_groups(book_accounts(tables).where(F.col("customer_id").isNotNull()), tables.products)
     customers = tables.customers
     if dates:
-        day_list = F.array(*[F.lit(d).cast("date") for d in dates])
-        accounts = accounts.withColumn("as_of_date", F.explode(day_list))
-        customers = customers.withColumn("as_of_date", F.explode(day_list))
-        facts = as_of_facts_by_date(book_snapshots(tables), dates)
-        if scope is not None:
-            accounts = accounts.join(scope, ["as_of_date", "customer_id"], "left_semi")
-            customers = customers.join(scope, ["as_of_date", "customer_id"], "left_semi")
+        crowded = crowded_customers(book_accounts(tables).where(F.col("customer_id").isNotNull()))
+        if scope is None:
+            days = F.array(*map(date_literal, dates))
+            accounts, customers = accounts.withColumn("days", days), customers.withColumn("days", days)
+        else:
+            days = scope.where(F.col("as_of_date").isin(dates)).groupBy("customer_id").agg(
+                F.sort_array(F.collect_set("as_of_date")).alias("days"))
+            accounts, customers = accounts.join(days, "customer_id"), customers.join(days, "customer_id")
+        if snapshots is None:
+            snapshots = book_snapshots(tables).repartition("book", "account_id")
+        facts = as_of_facts_by_date(snapshots, dates)
+        rollup = customer_rollup_by_date(accounts, facts, config, accounts_once, crowded)
     else:
-        facts = as_of_facts(book_snapshots(tables), as_of)
-    keys = account_keys(accounts, facts, as_of, config, accounts_once)
-    rollup = customer_rollup(keys)
-    join_keys = [*_date_keys(customers), "customer_id"]
+        facts = as_of_facts(book_snapshots(tables) if snapshots is None else snapshots, as_of)
+        rollup = customer_rollup(account_keys(accounts, facts, as_of, config, accounts_once))
     rollup = rollup.withColumns({
-        "num_products": F.size(F.array_distinct(F.flatten("code_sets"))).cast("bigint"),
-        "num_product_group": F.size(F.array_distinct(F.flatten("group_sets"))).cast("bigint"),
-    }).drop("code_sets", "group_sets")
-    joined = customers.join(rollup, join_keys, "left")
+        "num_products": F.size(F.array_distinct(F.flatten("held.codes"))).cast("bigint"),
+        "num_product_group": F.size(F.array_distinct(F.flatten("held.groups"))).cast("bigint"),
+    }).drop("held")
+    joined = customers.join(rollup, "customer_id", "left")
+    if dates:
+        # A customer with accounts has a row for each day by now, and one without accounts a single row.
+        joined = joined.withColumn("as_of_date", F.explode(
+            F.when(F.col("as_of_date").isNull(), F.col("days")).otherwise(F.array("as_of_date")))).drop("days")
     a = _as_of_column(joined, as_of)
     zero = F.lit(0)
     money = {c: F.coalesce(F.col(c), zero).cast(MONEY_SUM) for c in (

@@ -56,11 +56,12 @@ def segment_frame(tables: PortfolioTables, as_of: dt.date | None,
 
 def segment_frame_by_date(tables: PortfolioTables, dates: list[dt.date],
                           config: SegmentationConfig = DEFAULT_CONFIG, accounts_once: bool = False,
-                          scope: DataFrame | None = None, gathered: bool = False) -> DataFrame:
+                          scope: DataFrame | None = None, gathered: bool = False,
+                          snapshots: DataFrame | None = None) -> DataFrame:
     """The segment tables of several as-of dates in one plan, one row per customer and date, or
     those in ``scope``. With ``gathered``, each date's rows are in few tasks; they are moved before they
-    are classified, so the labels are not shuffled."""
-    features = customer_feature_frame(tables, None, config, dates, accounts_once, scope)
+    are classified, so the labels are not shuffled. ``snapshots`` of both books replace those of ``tables``."""
+    features = customer_feature_frame(tables, None, config, dates, accounts_once, scope, snapshots)
     return classify(gathered_by(features, "as_of_date") if gathered else features, config)
 
 

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from ledgerlens.operators import quality
+from ledgerlens.operators import features, quality
 from ledgerlens.operators.snapshots import resolve_as_of
 from ledgerlens.plans import history
 from ledgerlens.plans.segmentation import SEGMENT_COLUMNS, segment_frame, segment_frame_by_date
@@ -54,6 +54,25 @@ def test_labels_of_several_dates_are_not_shuffled(tables_small):
     assert moved and not any("life_cycle_segment" in part for part in moved)
 
 
+def test_accounts_and_customers_move_once_for_all_dates(tables_small):
+    dates = history.common_snapshot_dates(tables_small)[-3:]
+    plan = _plan(segment_frame_by_date(tables_small, dates).select(*SEGMENT_COLUMNS))
+    moved = [part for part in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", part)]
+    assert moved and not any("as_of_date" in part for part in moved)
+
+
+def test_customers_with_very_many_accounts_are_summed_alike(tables_small, monkeypatch):
+    dates = history.common_snapshot_dates(tables_small)[-2:]
+
+    def rows():
+        return sorted(segment_frame_by_date(tables_small, dates).select(*SEGMENT_COLUMNS).collect(), key=lambda row: row[:2])
+
+    plain = rows()
+    monkeypatch.setattr(features, "MOST_ACCOUNTS", 3)
+    assert 0 < len(features.crowded_customers(tables_small.deposit_accounts)) < tables_small.customers.count()
+    assert rows() == plain
+
+
 def test_backfill_moves_rows_to_few_files_only_on_request(tables_small, tmp_path, monkeypatch):
     plans = []
     monkeypatch.setattr(history, "write_date_partitions", lambda rows, target: plans.append(_plan(rows)))
