@@ -46,9 +46,9 @@ def history_rows(tables: PortfolioTables, snapshots: DataFrame, dates: list[dt.d
     """The history at ``dates`` from the current versions of ``snapshots``; with ``scope``
     ``(as_of_date, customer_id)``, for these alone."""
     current = current_versions(snapshots.where(F.col("snapshot_date").isin(dates)))
-    once = tables.replace(deposit_snapshots=current.where("book = 'deposit'").drop("book", "debt_group"),
-                          loan_snapshots=current.where("book = 'loan'").drop("book"))
-    return segment_frame_by_date(once, dates, config, accounts_once=True, scope=scope).select("customer_id", *VALUES, "as_of_date")
+    # Both books stay in one frame, so rows that lie by account need not be moved again.
+    return segment_frame_by_date(tables, dates, config, accounts_once=True, scope=scope, snapshots=current).select(
+        "customer_id", *VALUES, "as_of_date")
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
