@@ -243,3 +243,23 @@ def test_nearest_vectors_against_brute_force(spark):
         hits.append(len(set(best) & set(own["vec_id"])) / 5)
         assert np.allclose(scores[own["vec_id"]], own["score"])
     assert len(hits) == 40 and np.mean(hits) >= 0.9
+
+
+def test_components_of_few_edges_take_few_tasks(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (50, 30)], "a long, b long")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    group = "components of few edges"
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup(group, group)
+        found = {row["id"]: row["component"] for row in links.connected_components(edges).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {**dict.fromkeys(range(21), 0), **dict.fromkeys((30, 40, 50), 30)}
+    status = spark.sparkContext.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for info in map(status.getStageInfo, stages) if info) < 500
