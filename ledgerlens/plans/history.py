@@ -87,12 +87,22 @@ def read_history(spark: SparkSession, target: str) -> DataFrame:
     return history.filter(F.col("as_of_date").isin(*done)) if done else history.limit(0)
 
 
-def _consecutive(history: DataFrame) -> DataFrame:
-    """(as_of_date, previous_date) for consecutive history dates; one row per date."""
-    return history.select("as_of_date").distinct().select(
-        "as_of_date",
-        F.lag("as_of_date").over(Window.orderBy("as_of_date")).alias("previous_date")
-    ).filter(F.col("previous_date").isNotNull())
+def _moves(history: DataFrame, *values: str) -> DataFrame:
+    """Each customer's priority at a date (``to_priority``) with ``values``, and at the history's
+    date before (``from_priority``); customers that one of the two dates lacks are left out.
+
+    A customer's rows of all dates are gathered once and each looks at those one date earlier,
+    so no row is moved a second time for the date that follows.
+    """
+    dates = history.select("as_of_date").distinct().select(
+        "as_of_date", F.row_number().over(Window.orderBy("as_of_date")).alias("number"))
+    rows = history.where("customer_id is not null").select(
+        "as_of_date", "customer_id", F.col("final_segmentation_priority").alias("to_priority"), *values
+    ).join(F.broadcast(dates), "as_of_date")
+    date_before = Window.partitionBy("customer_id").orderBy("number").rangeBetween(-1, -1)
+    moves = rows.withColumn("before", F.collect_list(F.struct("to_priority")).over(date_before))
+    return moves.withColumn("before", F.explode("before")).select(
+        "as_of_date", F.col("before.to_priority").alias("from_priority"), "to_priority", *values)
 
 
 def customer_timeline(history: DataFrame, ids: Iterable[int] = ()) -> DataFrame:
@@ -105,26 +115,14 @@ def customer_timeline(history: DataFrame, ids: Iterable[int] = ()) -> DataFrame:
 
 def segment_migration(history: DataFrame) -> DataFrame:
     """Customers moving from each final priority to each other between consecutive dates."""
-    steps = F.broadcast(_consecutive(history))
-    now = history.select("as_of_date", "customer_id",
-                         F.col("final_segmentation_priority").alias("to_priority")).join(steps, "as_of_date")
-    before = history.select(F.col("as_of_date").alias("previous_date"), "customer_id",
-                            F.col("final_segmentation_priority").alias("from_priority"))
-    return (now.join(before, ["previous_date", "customer_id"])
-            .groupBy("as_of_date", "from_priority", "to_priority")
-            .agg(F.count(F.lit(1)).alias("customers")))
+    return _moves(history).groupBy("as_of_date", "from_priority", "to_priority").agg(
+        F.count(F.lit(1)).alias("customers"))
 
 
 def segment_migration_balances(history: DataFrame) -> DataFrame:
     """Customers and their current deposit and loan balances (at the later date) moving
     from each final priority to each other between consecutive dates of the history."""
-    steps = F.broadcast(_consecutive(history))
-    now = history.select("as_of_date", "customer_id",
-                         F.col("final_segmentation_priority").alias("to_priority"),
-                         "current_deposit_balance", "current_loan_balance").join(steps, "as_of_date")
-    before = history.select(F.col("as_of_date").alias("previous_date"), "customer_id",
-                            F.col("final_segmentation_priority").alias("from_priority"))
-    return (now.join(before, ["previous_date", "customer_id"])
+    return (_moves(history, "current_deposit_balance", "current_loan_balance")
             .groupBy("as_of_date", "from_priority", "to_priority")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.sum("current_deposit_balance").cast("decimal(38,2)").alias("deposit_balance"),

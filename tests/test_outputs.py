@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -90,3 +91,20 @@ def test_multi_date_plan_matches_single_dates(spark, tables_odd):
         alone = segment_frame(tables_odd, day).select(*SEGMENT_COLUMNS)
         assert _rows(together.filter(F.col("as_of_date") == F.lit(day)), SEGMENT_COLUMNS) == \
             _rows(alone, SEGMENT_COLUMNS)
+
+
+def test_migration_moves_customers_once(spark):
+    days = [dt.date(2025, month, 28) for month in (1, 2, 4)]
+    rows = [(days[0], 1, 3), (days[1], 1, 2), (days[2], 1, 2), (days[0], 2, 5), (days[2], 2, 4), (days[1], 3, None),
+            (days[2], 3, 1), (days[1], 4, 6), (days[1], 4, 7), (days[2], 4, 6), (days[1], None, 1), (days[2], None, 1)]
+    table = spark.createDataFrame(rows, "as_of_date date, customer_id long, final_segmentation_priority int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = history.segment_migration(table)
+        plan = moved._jdf.queryExecution().executedPlan().toString()
+        found = {tuple(row) for row in moved.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {(days[1], 3, 2, 1), (days[2], 2, 2, 1), (days[2], None, 1, 1), (days[2], 6, 6, 1), (days[2], 7, 6, 1)}
+    assert len(re.findall(r"hashpartitioning\([^)]*customer_id", plan)) == 1
